@@ -295,13 +295,21 @@ def pagerank_snapshots(
     return out
 
 
-def max_relative_change(old: DataFrame, new: DataFrame, keys: Sequence[str] = ()) -> float:
-    """Largest ``|new - old| / new`` over all vertices (0 where both are 0)."""
+def max_relative_change(
+    old: DataFrame, new: DataFrame, keys: Sequence[str] = (), floor: float = 1e-9
+) -> float:
+    """Largest ``|new - old| / max(new, floor)`` over all vertices.
+
+    Below ``floor`` a rank is compared in absolute terms, so ranks that sit
+    at or near 0 (vertices no seed reaches) do not stall convergence.
+    """
     joined = new.select(*keys, "id", F.col("rank").alias("b")).join(
         old.select(*keys, "id", F.col("rank").alias("a")), [*keys, "id"]
     )
     diff = F.abs(F.col("b") - F.col("a"))
-    rel = F.when(diff == 0, F.lit(0.0)).otherwise(diff / F.abs(F.col("b")))
+    rel = F.when(diff == 0, F.lit(0.0)).otherwise(
+        diff / F.greatest(F.abs(F.col("b")), F.lit(float(floor)))
+    )
     value = joined.agg(F.max(rel).alias("m")).first()["m"]
     return float(value or 0.0)
 
@@ -312,6 +320,7 @@ def rank_to_fixed_point(
     damping: float = 0.85,
     tolerance: float = 1e-6,
     max_rounds: int = 1000,
+    min_rounds: int = 10,
     start: DataFrame | None = None,
     teleport: DataFrame | None = None,
     keys: Sequence[str] = (),
@@ -319,22 +328,28 @@ def rank_to_fixed_point(
 ) -> tuple[DataFrame, int]:
     """Iterate until every rank is within ``tolerance`` (relative) of the fixed point.
 
-    The error of a round shrinks by at least the factor ``d`` per round, so
-    the distance to the fixed point is at most ``d / (1 - d)`` times the last
-    change; iteration stops when that bound, with a margin of 10, falls
-    below the tolerance. Returns the ranks and the number of rounds run.
+    The error shrinks by the factor ``d`` per round, so once that rate
+    dominates, the distance to the fixed point is ``d / (1 - d)`` times the
+    last change; iteration stops when that estimate, with a margin of 3,
+    falls below the tolerance. The check (one small join of two stored
+    rounds) starts after ``min_rounds``. Returns the ranks and the number of
+    rounds run.
     """
     d = check_damping(damping)
     if d >= 1.0:
         raise ValueError("a fixed point needs damping below 1")
-    stop_at = tolerance * (1.0 - d) / max(d, 1e-12) / 10.0
+    stop_at = tolerance * (1.0 - d) / max(d, 1e-12) / 3.0
     previous = None
     rounds = 0
     state = None
     for rounds, state in rank_rounds(
         graph, max_rounds, damping=d, start=start, teleport=teleport, keys=keys, store=store
     ):
-        if previous is not None and max_relative_change(previous, state, keys) <= stop_at:
+        if (
+            previous is not None
+            and rounds > min_rounds
+            and max_relative_change(previous, state, keys) <= stop_at
+        ):
             break
         previous = state
     if state is None:

@@ -35,13 +35,14 @@ ROUNDS = 10
 DAMPING = 0.85
 
 
-def _graph(spark: SparkSession, root: str):
+def crawl_graph(spark: SparkSession, root: str):
+    """The link graph ``G`` of a snapshot."""
     return link_graph(read_table(spark, root, "web_links"), read_table(spark, root, "web_nodes"))
 
 
 def link_ranks(spark: SparkSession, root: str, iterations: int = ROUNDS) -> DataFrame:
     """``id, rank`` of every vertex of ``G`` after ``iterations`` rounds."""
-    g = _graph(spark, root)
+    g = crawl_graph(spark, root)
     rg = build_rank_graph(g.edges, g.vertices)
     return final_ranks(rank_rounds(rg, iterations, damping=DAMPING), rg)
 
@@ -49,7 +50,7 @@ def link_ranks(spark: SparkSession, root: str, iterations: int = ROUNDS) -> Data
 def link_rank_job(spark: SparkSession, root: str) -> DataFrame:
     """Flagship job: rank every page by ten rounds and write the ranks table
     ``node_id, rank``; resumable round by round."""
-    return jobs.link_rank_job(_graph(spark, root), new_job_folder(spark, "link-rank"), ROUNDS, DAMPING)
+    return jobs.link_rank_job(crawl_graph(spark, root), new_job_folder(spark, "link-rank"), ROUNDS, DAMPING)
 
 
 def pagerank(spark: SparkSession, root: str) -> DataFrame:
@@ -64,7 +65,7 @@ def pagerank(spark: SparkSession, root: str) -> DataFrame:
 def pagerank_step(spark: SparkSession, root: str) -> DataFrame:
     """One round of ``G`` from the saved warm rank vector: vertices without an
     accepted state line start at 0.0; other lines and the sink are ignored."""
-    g = _graph(spark, root)
+    g = crawl_graph(spark, root)
     state, _ = text.accepted_state(read_table(spark, root, "rank_state_lines"), "keep_apart")
     rg = build_rank_graph(g.edges, g.vertices)
     start = state.where(F.col("id") != 0).select("id", "rank")
@@ -74,7 +75,7 @@ def pagerank_step(spark: SparkSession, root: str) -> DataFrame:
 
 def pagerank_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Ranks of ``G`` after rounds 1, 2, 3 and 10 of one run."""
-    g = _graph(spark, root)
+    g = crawl_graph(spark, root)
     rg = build_rank_graph(g.edges, g.vertices)
     return snapshots_of(rg, (1, 2, 3, 10), DAMPING).select(
         F.col("iteration").cast("int").alias("iteration"), F.col("id").alias("node_id"), "rank"
@@ -95,7 +96,7 @@ def rank_change_rounds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _first_round_parts(spark: SparkSession, root: str):
-    g = _graph(spark, root)
+    g = crawl_graph(spark, root)
     vertices = g.vertices
     n = vertices.count()
     routed = flow.route_dangling(vertices, g.edges)
@@ -105,13 +106,13 @@ def _first_round_parts(spark: SparkSession, root: str):
 
 def uniform_ranks(spark: SparkSession, root: str) -> DataFrame:
     """Starting vector of ``G``: ``1/N`` per vertex plus the sink at 0.0."""
-    g = _graph(spark, root)
+    g = crawl_graph(spark, root)
     return flow.uniform_ranks(g.vertices).select(F.col("id").alias("node_id"), "rank")
 
 
 def route_dangling(spark: SparkSession, root: str) -> DataFrame:
     """Edges of ``G`` plus an edge to the sink from every vertex without one."""
-    g = _graph(spark, root)
+    g = crawl_graph(spark, root)
     return flow.route_dangling(g.vertices, g.edges).select(
         F.col("src").alias("src_id"), F.col("dst").alias("dst_id")
     )
@@ -152,12 +153,12 @@ def fill_unreached(spark: SparkSession, root: str) -> DataFrame:
 
 
 def degree_profile(spark: SparkSession, root: str) -> DataFrame:
-    g = _graph(spark, root)
+    g = crawl_graph(spark, root)
     return analytics.degree_profile(g.edges, g.vertices)
 
 
 def dangling_pages(spark: SparkSession, root: str) -> DataFrame:
-    g = _graph(spark, root)
+    g = crawl_graph(spark, root)
     return analytics.dangling_pages(g.edges, g.vertices, read_table(spark, root, "web_nodes"))
 
 
@@ -178,7 +179,7 @@ def host_rank_rollup(spark: SparkSession, root: str) -> DataFrame:
 def host_graph_rank(spark: SparkSession, root: str) -> DataFrame:
     """Rank hosts: a host links to another when any of its pages links to a
     page of the other (self pairs excluded); every host is a vertex."""
-    g = _graph(spark, root)
+    g = crawl_graph(spark, root)
     hosts = read_table(spark, root, "hosts").select(F.col("host_id").alias("id"))
     edges = (
         analytics.host_graph(g.edges, read_table(spark, root, "web_nodes"))
@@ -205,15 +206,15 @@ def rank_with_urls(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reciprocal_links(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.reciprocal_links(_graph(spark, root).edges)
+    return analytics.reciprocal_links(crawl_graph(spark, root).edges)
 
 
 def link_anomaly_report(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.link_anomaly_report(_graph(spark, root).edges)
+    return analytics.link_anomaly_report(crawl_graph(spark, root).edges)
 
 
 def hub_inlink_share(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.hub_inlink_share(_graph(spark, root).edges)
+    return analytics.hub_inlink_share(crawl_graph(spark, root).edges)
 
 
 def spam_rank_share(spark: SparkSession, root: str) -> DataFrame:
@@ -222,7 +223,7 @@ def spam_rank_share(spark: SparkSession, root: str) -> DataFrame:
 
 def rank_invariants_check(spark: SparkSession, root: str) -> DataFrame:
     """Vertex count, dangling count, total and smallest rank of a finished run."""
-    g = _graph(spark, root)
+    g = crawl_graph(spark, root)
     rg = build_rank_graph(g.edges, g.vertices)
     ranks = final_ranks(rank_rounds(rg, ROUNDS, damping=DAMPING), rg)
     return analytics.rank_invariants(ranks, rg.nodes, DAMPING)
@@ -237,7 +238,7 @@ def write_rank_tsv(spark: SparkSession, root: str) -> DataFrame:
 
 def pagerank_until_converged(spark: SparkSession, root: str) -> DataFrame:
     """Ranks of ``G`` at the fixed point (within relative 1e-6)."""
-    g = _graph(spark, root)
+    g = crawl_graph(spark, root)
     rg = build_rank_graph(g.edges, g.vertices)
     ranks, _ = rank_to_fixed_point(rg, damping=DAMPING, tolerance=1e-6)
     return ranks.select(F.col("id").alias("node_id"), "rank")
