@@ -45,3 +45,27 @@ def approx_top_indegree(spark: SparkSession, root: str) -> DataFrame:
     return approx.heavy_hitters(edges, "dst", HEAVY_SUPPORT, HEAVY_COUNTERS).select(
         F.col("key").alias("dst_id"), F.col("count").alias("in_links")
     )
+
+
+def monte_carlo_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """Ranks of ``G`` estimated from 16 random walks started at every vertex."""
+    from linkrank.operators.montecarlo import monte_carlo_pagerank as walk_ranks
+
+    g = crawl_graph(spark, root)
+    return walk_ranks(g.edges, g.vertices, walks_per_vertex=16, damping=DAMPING).select(
+        F.col("id").alias("node_id"), "rank"
+    )
+
+
+def link_spam_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Every unreviewed page scored as spam or not by a model trained on the
+    reviewed pages: ``node_id, spam_score, is_spam``."""
+    from linkrank.operators import spam
+
+    g = crawl_graph(spark, root)
+    rg = build_rank_graph(g.edges, g.vertices)
+    ranks = final_ranks(rank_rounds(rg, ROUNDS, damping=DAMPING), rg)
+    features = spam.page_features(g.edges, read_table(spark, root, "web_nodes"), ranks, rg.vertex_count)
+    features = features.checkpoint()
+    model = spam.fit_spam_model(features)
+    return spam.score_pages(model, features.where(F.col("label").isNull()))
