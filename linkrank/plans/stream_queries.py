@@ -55,9 +55,11 @@ def stream_hourly_link_changes(spark: SparkSession, root: str) -> DataFrame:
     """Adds and removes per event-time hour, counting changes that arrive at
     most two hours after their hour ends."""
     work = new_job_folder(spark, "stream-hourly")
-    query = streams.start_hourly_counts(_feed(spark, root), f"{work}/hours", f"{work}/checkpoint")
+    query = streams.start_hourly_counts(
+        _feed(spark, root), f"{work}/hours", f"{work}/checkpoint", f"{work}/emitted"
+    )
     query.awaitTermination()
-    return streams.read_keyed_table(spark, f"{work}/hours", ["window_start"]).select(
+    return streams.read_hourly_counts(spark, f"{work}/hours").select(
         "window_start", F.col("adds").cast("bigint"), F.col("removes").cast("bigint")
     )
 

@@ -201,38 +201,90 @@ def hour_of(event_time: str | Column = "event_time") -> Column:
 
 
 def counted_changes(changes: DataFrame, lateness_hours: int = 2) -> DataFrame:
-    """Changes counted for their hour: those arriving at most ``lateness_hours``
-    after the hour ends. The rule uses the record's own arrival time, so
-    whether a change counts does not depend on how the feed is batched."""
+    """Changes with their hour and whether they count for it: a change counts
+    when it arrives at most ``lateness_hours`` after its hour ends. The rule
+    uses the record's own arrival time, so whether a change counts does not
+    depend on how the feed is batched."""
     hour = hour_of("event_time")
     deadline = F.unix_micros(hour) + F.lit((1 + lateness_hours) * MICROS_PER_HOUR)
-    return changes.withColumn("window_start", hour).where(
-        F.unix_micros("arrival_time") <= deadline
+    return changes.withColumn("window_start", hour).withColumn(
+        "counted", F.unix_micros("arrival_time") <= deadline
     )
 
 
-def start_hourly_counts(
-    changes: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True
-) -> StreamingQuery:
-    """Hourly ``adds, removes`` per event-time hour as the feed streams in."""
-    counts = (
-        counted_changes(changes)
-        .groupBy("window_start")
-        .agg(
-            F.count_if(F.col("is_add")).alias("adds"),
-            F.count_if(~F.col("is_add")).alias("removes"),
+def hourly_writer(table_dir: str, emitted_dir: str, lateness_hours: int = 2) -> BatchWriter:
+    """``foreachBatch`` writer of the hourly counts.
+
+    ``table_dir`` keeps every valid change once with its ``counted`` flag
+    (re-delivered copies are dropped against the ids already kept, looking
+    only at the hours the batch touches). An hour closes when the feed's
+    arrival time passes its deadline; closed hours are appended once to
+    ``emitted_dir``.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if not batch_written(spark, table_dir, batch_id):
+            rows = batch.select(
+                "window_start", "change_id", "is_add", "arrival_time", "counted"
+            ).dropDuplicates(
+                ["change_id"]
+            )
+            seen = read_batches(spark, table_dir)
+            if seen is not None:
+                hours = rows.select("window_start").distinct()
+                earlier = seen.where(F.col("batch") < batch_id).join(hours, "window_start", "left_semi")
+                rows = rows.join(earlier.select("window_start", "change_id"), ["window_start", "change_id"], "left_anti")
+            append_batch_once(rows, table_dir, batch_id)
+        if batch_written(spark, emitted_dir, batch_id):
+            return
+        counted = read_batches(spark, table_dir)
+        if counted is None:
+            return
+        counted = counted.where(F.col("batch") <= batch_id)
+        horizon = counted.agg(F.max("arrival_time").alias("horizon"))
+        deadline = F.unix_micros("window_start") + F.lit((1 + lateness_hours) * MICROS_PER_HOUR)
+        closed = (
+            hourly_totals(counted)
+            .crossJoin(F.broadcast(horizon))
+            .where(deadline < F.unix_micros("horizon"))
+            .drop("horizon")
         )
+        done = read_batches(spark, emitted_dir)
+        if done is not None:
+            closed = closed.join(done.select("window_start"), "window_start", "left_anti")
+        append_batch_once(closed, emitted_dir, batch_id)
+
+    return write
+
+
+def hourly_totals(counted: DataFrame) -> DataFrame:
+    """``window_start, adds, removes`` over the changes that count."""
+    return counted.where("counted").groupBy("window_start").agg(
+        F.count_if(F.col("is_add")).alias("adds"),
+        F.count_if(~F.col("is_add")).alias("removes"),
     )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch_once(batch, table_dir, batch_id)
 
+def read_hourly_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Counts of every hour with a counted change, closed or not."""
+    return hourly_totals(read_batches(spark, table_dir))
+
+
+def start_hourly_counts(
+    changes: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    emitted_dir: str | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Hourly ``adds, removes`` per event-time hour as the feed streams in."""
+    emitted_dir = emitted_dir or f"{table_dir.rstrip('/')}-emitted"
     writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(write)
+        counted_changes(changes)
+        .writeStream.foreachBatch(hourly_writer(table_dir, emitted_dir))
         .option("checkpointLocation", checkpoint_dir)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
-
