@@ -150,6 +150,18 @@ def chain_ranks(spark: SparkSession, n: int, k: int, iterations: int, damping: f
     return real.unionByName(sink)
 
 
+def pagerank_chain(
+    spark: SparkSession, k: int, iterations: int = 1, max_id: int = 1000, damping: float = 0.85
+) -> DataFrame:
+    """``k`` chains of ``k`` vertices ranked by ``iterations`` immediate rounds;
+    rows ``id, rank`` with ``id <= max_id``, the sink ``(0, 0.0)`` included."""
+    if int(k) != k or k < 1:
+        raise ValueError(f"k must be a positive integer, got {k}")
+    return chain_ranks(spark, int(k) * int(k), k, iterations, damping).where(
+        F.col("id") <= int(max_id)
+    )
+
+
 def chain_rank_job(
     spark: SparkSession,
     n: int,
@@ -258,6 +270,7 @@ __all__ = [
     "RoundFolders",
     "chain_rank_job",
     "chain_ranks",
+    "pagerank_chain",
     "construct_chain_state_job",
     "deferred_rank_job",
     "deferred_resume_job",
