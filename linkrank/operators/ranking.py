@@ -321,6 +321,7 @@ def rank_to_fixed_point(
     tolerance: float = 1e-6,
     max_rounds: int = 1000,
     min_rounds: int = 10,
+    check_every: int = 3,
     start: DataFrame | None = None,
     teleport: DataFrame | None = None,
     keys: Sequence[str] = (),
@@ -332,8 +333,8 @@ def rank_to_fixed_point(
     dominates, the distance to the fixed point is ``d / (1 - d)`` times the
     last change; iteration stops when that estimate, with a margin of 3,
     falls below the tolerance. The check (one small join of two stored
-    rounds) starts after ``min_rounds``. Returns the ranks and the number of
-    rounds run.
+    rounds) starts after ``min_rounds`` and runs every ``check_every``
+    rounds. Returns the ranks and the number of rounds run.
     """
     d = check_damping(damping)
     if d >= 1.0:
@@ -348,6 +349,7 @@ def rank_to_fixed_point(
         if (
             previous is not None
             and rounds > min_rounds
+            and (rounds - min_rounds) % max(1, check_every) == 0
             and max_relative_change(previous, state, keys) <= stop_at
         ):
             break

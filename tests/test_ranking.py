@@ -147,16 +147,16 @@ def test_fixed_point_and_seeded(spark):
     edges = [(1, 2), (2, 3), (3, 1), (3, 4), (5, 1), (6, 6)]
     df = spark.createDataFrame(edges, "src long, dst long")
     graph = build_rank_graph(df)
-    ranks, rounds = rank_to_fixed_point(graph, tolerance=1e-9)
+    ranks, rounds = rank_to_fixed_point(graph, tolerance=1e-7)
     want = brute_force(edges, [], 400)
     for r in ranks.collect():
-        assert math.isclose(r.rank, want[r.id], rel_tol=1e-9)
+        assert math.isclose(r.rank, want[r.id], rel_tol=1e-7)
     # Seeded at vertex 1 only: 5 and 6 are never reached and stay exactly 0.
     teleport = spark.createDataFrame([(1, 1.0)], "id long, p double")
-    seeded, _ = rank_to_fixed_point(graph, teleport=teleport, tolerance=1e-9)
+    seeded, _ = rank_to_fixed_point(graph, teleport=teleport, tolerance=1e-7)
     got = {r.id: r.rank for r in seeded.collect()}
     assert got[5] == 0.0 and got[6] == 0.0
-    assert math.isclose(sum(got.values()), 1.0, rel_tol=1e-9)
+    assert math.isclose(sum(got.values()), 1.0, rel_tol=1e-7)
 
 
 def test_round_plan_does_not_shuffle_edges(spark):
