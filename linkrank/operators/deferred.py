@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.columns import check_damping, check_rounds, teleport_share
-from linkrank.operators.ranking import Store, checkpoint_store
+from linkrank.operators.ranking import Store, bucket_count, checkpoint_store
 from linkrank.sources.paths import new_job_folder
 from linkrank.sources.tables import write_bucketed
 
@@ -135,7 +135,6 @@ def deferred_frame(state: DataFrame, partitions: int | None = None) -> tuple[Dat
     """The fixed row set of a deferred run: ``id, next`` for ``V`` plus the
     sink, bucketed on ``id``. Returns the table and ``N``."""
     spark = state.sparkSession
-    P = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     vertices = state_vertices(state)
     sink_present = (
         state.where((F.col("id") == 0) | (F.col("next") == 0))
@@ -143,7 +142,8 @@ def deferred_frame(state: DataFrame, partitions: int | None = None) -> tuple[Dat
         .limit(1)
     )
     ids = vertices.unionByName(sink_present)
-    frame = ids.join(state.select("id", "next"), "id", "left")
+    frame = checkpoint_store(0, ids.join(state.select("id", "next"), "id", "left"))
+    P = partitions or bucket_count(spark, frame.count())
     table = write_bucketed(frame, new_job_folder(spark, "deferred-frame"), ["id"], P, "adjacency")
     n = table.where(F.col("id") != 0).count()
     return table, n

@@ -39,16 +39,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.columns import check_damping, check_rounds, teleport_share
-from linkrank.sources.paths import checkpoint_root, new_job_folder
+from linkrank.sources.paths import new_job_folder
 from linkrank.sources.tables import write_bucketed
 
 Store = Callable[[int, DataFrame], DataFrame]
 
 
+# Edges per bucket of the stored edge table (about 16 MB of rows).
+EDGES_PER_BUCKET = 1_000_000
+
+
 def checkpoint_store(round_no: int, df: DataFrame) -> DataFrame:
-    """Persist a DataFrame to the session's reliable checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Store a DataFrame as Parquet in a new folder under the session's
+    shared checkpoint folder and read it back, cutting its lineage.
+
+    One job writes the rows; a checkpoint would run a second job to write
+    its RDD. A lost executor only recomputes the round being written.
+    """
+    spark = df.sparkSession
+    path = new_job_folder(spark, f"state-{round_no}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 @dataclass(frozen=True)
@@ -70,10 +81,12 @@ class RankGraph:
         return self.nodes.sparkSession
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return int(partitions)
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def bucket_count(spark, rows: int, rows_per_bucket: int = EDGES_PER_BUCKET) -> int:
+    """Buckets for a stored table: one per ``rows_per_bucket`` rows, at most
+    ``spark.sql.shuffle.partitions``, so that rounds on small graphs do not
+    pay for many near-empty tasks while a large graph uses the full width."""
+    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(limit, math.ceil(rows / rows_per_bucket)))
 
 
 def build_rank_graph(
@@ -94,7 +107,6 @@ def build_rank_graph(
     written under ``work_dir`` (default: a new folder under the session's
     checkpoint folder).
     """
-    P = _partitions(edges, partitions)
     checked_src = F.when(
         F.col(src).isNull() | F.col(dst).isNull(),
         F.raise_error(F.lit("edge with a NULL endpoint")),
@@ -118,6 +130,7 @@ def build_rank_graph(
     )
     totals = degrees.agg(F.count(F.lit(1)).alias("n"), F.sum("outdeg").alias("e")).first()
     n, e_count = int(totals["n"]), int(totals["e"] or 0)
+    P = int(partitions) if partitions else bucket_count(spark, max(e_count, n))
 
     bucket = int(bucket_edges) if bucket_edges else max(256, math.ceil(e_count / (4 * P)))
     # Fewer than E / bucket sources can exceed the bucket, so this table is small.

@@ -30,7 +30,6 @@ from linkrank.sources.state_text import (
     read_lines,
     read_rank_tsv,
     read_rank_tuples,
-    write_lines,
     write_rank_tsv,
     write_rank_tuples,
     write_state_text,
@@ -275,5 +274,4 @@ __all__ = [
     "deferred_rank_job",
     "deferred_resume_job",
     "link_rank_job",
-    "write_lines",
 ]

@@ -1,7 +1,5 @@
 import datetime
 
-from pyspark.sql import functions as F
-
 from linkrank.functions.urls import canonical_url, resolve_href
 from linkrank.operators import changes, quality
 

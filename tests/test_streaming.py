@@ -1,8 +1,6 @@
 import datetime
 import os
 
-from pyspark.sql import functions as F
-
 from linkrank.operators import changes as batch_changes
 from linkrank.operators.quality import valid_changes
 from linkrank.streaming import changes as streams
