@@ -20,7 +20,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The per-task functions below travel with the task, so executors need
@@ -82,19 +82,17 @@ def heavy_hitters(df: DataFrame, column: str, support: float, k: int) -> DataFra
         lambda it: _summarize(it, column, k), "key long, count long"
     )
     merged = summaries.groupBy("key").agg(F.sum("count").alias("count"))
-    # At most k counters per task, so this window sees a bounded number of rows.
-    ordered = merged.withColumn(
-        "_r", F.row_number().over(Window.orderBy(F.col("count").desc(), F.col("key")))
-    )
-    cut = ordered.where(F.col("_r") == k + 1).agg(
-        F.coalesce(F.max("count"), F.lit(0).cast("bigint")).alias("_cut")
+    # The (k+1)-th largest merged counter is subtracted from all of them; a
+    # take-ordered plan finds it with each task keeping only its best k+1.
+    best = merged.orderBy(F.col("count").desc(), F.col("key")).limit(k + 1)
+    cut = best.agg(
+        F.when(F.count(F.lit(1)) > k, F.min("count")).otherwise(F.lit(0)).cast("bigint").alias("_cut")
     )
     total = df.where(F.col(column).isNotNull()).agg(F.count(F.lit(1)).alias("_e"))
     return (
-        ordered.where(F.col("_r") <= k)
-        .crossJoin(F.broadcast(cut))
+        merged.crossJoin(F.broadcast(cut))
         .crossJoin(F.broadcast(total))
         .select("key", (F.col("count") - F.col("_cut")).alias("count"), "_e")
-        .where(F.col("count") >= F.lit(float(support)) * F.col("_e"))
+        .where((F.col("count") > 0) & (F.col("count") >= F.lit(float(support)) * F.col("_e")))
         .select("key", "count")
     )
