@@ -174,3 +174,19 @@ def test_round_plan_does_not_shuffle_edges(spark):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     # Edges and vertices are read from their bucketed tables in place.
     assert "linkrank_links_" in plan
+
+
+def test_plan_size_does_not_grow_with_rounds(spark):
+    df = spark.range(0, 500).select((F.col("id") % 31).alias("src"), (F.col("id") % 7).alias("dst"))
+    graph = build_rank_graph(df)
+    sizes = {}
+
+    def store(round_no, frame):
+        sizes[round_no] = len(frame._jdf.queryExecution().optimizedPlan().toString().splitlines())
+        path = f"{spark.sparkContext.getCheckpointDir()}/plan-size-{round_no}-{random.random()}"
+        frame.write.parquet(path)
+        return spark.read.parquet(path)
+
+    for _ in rank_rounds(graph, 5, store=store):
+        pass
+    assert sizes[1] == sizes[5]
