@@ -188,6 +188,29 @@ def hub_inlink_share(edges: DataFrame, min_share: float = 0.01) -> DataFrame:
     )
 
 
+def host_rank_concentration(ranks: DataFrame, web_nodes: DataFrame) -> DataFrame:
+    """Per host: ``host_id, pages, rank_sum, top_rank, top_share``, where
+    ``top_share`` is the share of the host's rank held by its best page.
+
+    A host whose rank sits on one hub shows a share near 1. Both sums are
+    one grouped aggregate with map-side partial results, so a host owning a
+    large share of all pages is reduced per task before the shuffle.
+    """
+    pages = web_nodes.select(F.col("node_id").alias("id"), "host_id").join(ranks, "id")
+    return (
+        pages.groupBy("host_id")
+        .agg(
+            F.count(F.lit(1)).alias("pages"),
+            F.sum("rank").alias("rank_sum"),
+            F.max("rank").alias("top_rank"),
+        )
+        .select(
+            "host_id", "pages", "rank_sum", "top_rank",
+            (F.col("top_rank") / F.col("rank_sum")).alias("top_share"),
+        )
+    )
+
+
 def spam_rank_share(ranks: DataFrame, web_nodes: DataFrame) -> DataFrame:
     """Rank held per review verdict: ``spam_label, pages, rank_sum, mean_rank``."""
     pages = web_nodes.select(F.col("node_id").alias("id"), "spam_label").join(ranks, "id")

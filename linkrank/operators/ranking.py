@@ -39,7 +39,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.columns import check_damping, check_rounds, teleport_share
-from linkrank.sources.paths import new_job_folder
+from linkrank.sources.paths import checkpoint_root, new_job_folder
 from linkrank.sources.tables import write_bucketed
 
 Store = Callable[[int, DataFrame], DataFrame]
@@ -50,12 +50,16 @@ EDGES_PER_BUCKET = 1_000_000
 
 
 def checkpoint_store(round_no: int, df: DataFrame) -> DataFrame:
-    """Store a DataFrame as Parquet in a new folder under the session's
-    shared checkpoint folder and read it back, cutting its lineage.
+    """Checkpoint a DataFrame into the session's shared checkpoint folder,
+    cutting its lineage; a lost executor recomputes at most one round."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
-    One job writes the rows; a checkpoint would run a second job to write
-    its RDD. A lost executor only recomputes the round being written.
-    """
+
+def table_store(round_no: int, df: DataFrame) -> DataFrame:
+    """Write a DataFrame as Parquet in a new folder under the shared
+    checkpoint folder and read it back (an alternative lineage cut whose
+    files any later job can read)."""
     spark = df.sparkSession
     path = new_job_folder(spark, f"state-{round_no}")
     df.write.parquet(path)
@@ -82,11 +86,13 @@ class RankGraph:
 
 
 def bucket_count(spark, rows: int, rows_per_bucket: int = EDGES_PER_BUCKET) -> int:
-    """Buckets for a stored table: one per ``rows_per_bucket`` rows, at most
-    ``spark.sql.shuffle.partitions``, so that rounds on small graphs do not
-    pay for many near-empty tasks while a large graph uses the full width."""
+    """Buckets for a stored table: one per ``rows_per_bucket`` rows but at
+    least one per core of the cluster (its default parallelism), and at most
+    ``spark.sql.shuffle.partitions``. Small graphs then run one task per
+    core instead of many near-empty ones; large graphs use the full width."""
     limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(limit, math.ceil(rows / rows_per_bucket)))
+    cores = int(spark.sparkContext.defaultParallelism)
+    return max(1, min(limit, max(cores, math.ceil(rows / rows_per_bucket))))
 
 
 def build_rank_graph(

@@ -217,6 +217,13 @@ def hub_inlink_share(spark: SparkSession, root: str) -> DataFrame:
     return analytics.hub_inlink_share(crawl_graph(spark, root).edges)
 
 
+def host_rank_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each host's rank its best page holds."""
+    return analytics.host_rank_concentration(
+        link_ranks(spark, root), read_table(spark, root, "web_nodes")
+    )
+
+
 def spam_rank_share(spark: SparkSession, root: str) -> DataFrame:
     return analytics.spam_rank_share(link_ranks(spark, root), read_table(spark, root, "web_nodes"))
 
