@@ -143,7 +143,7 @@ def deferred_frame(state: DataFrame, partitions: int | None = None) -> tuple[Dat
     )
     ids = vertices.unionByName(sink_present)
     frame = checkpoint_store(0, ids.join(state.select("id", "next"), "id", "left"))
-    P = partitions or bucket_count(spark, frame.count())
+    P = partitions or bucket_count(spark)
     table = write_bucketed(frame, new_job_folder(spark, "deferred-frame"), ["id"], P, "adjacency")
     n = table.where(F.col("id") != 0).count()
     return table, n

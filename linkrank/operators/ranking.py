@@ -45,10 +45,6 @@ from linkrank.sources.tables import write_bucketed
 Store = Callable[[int, DataFrame], DataFrame]
 
 
-# Edges per bucket of the stored edge table (about 16 MB of rows).
-EDGES_PER_BUCKET = 1_000_000
-
-
 def checkpoint_store(round_no: int, df: DataFrame) -> DataFrame:
     """Checkpoint a DataFrame into the session's shared checkpoint folder,
     cutting its lineage; a lost executor recomputes at most one round."""
@@ -85,14 +81,16 @@ class RankGraph:
         return self.nodes.sparkSession
 
 
-def bucket_count(spark, rows: int, rows_per_bucket: int = EDGES_PER_BUCKET) -> int:
-    """Buckets for a stored table: one per ``rows_per_bucket`` rows but at
-    least one per core of the cluster (its default parallelism), and at most
-    ``spark.sql.shuffle.partitions``. Small graphs then run one task per
-    core instead of many near-empty ones; large graphs use the full width."""
-    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cores = int(spark.sparkContext.defaultParallelism)
-    return max(1, min(limit, max(cores, math.ceil(rows / rows_per_bucket))))
+def bucket_count(spark) -> int:
+    """Buckets for the stored graph tables: ``spark.sql.shuffle.partitions``.
+
+    The per-target sums of every round are shuffled into that many
+    partitions; vertex and edge tables bucketed the same way join them with
+    no further exchange. With any other count the planner drops the
+    bucketing and shuffles the vertex table every round. Size the setting
+    to the graph (about a million edges per partition).
+    """
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def build_rank_graph(
@@ -136,7 +134,7 @@ def build_rank_graph(
     )
     totals = degrees.agg(F.count(F.lit(1)).alias("n"), F.sum("outdeg").alias("e")).first()
     n, e_count = int(totals["n"]), int(totals["e"] or 0)
-    P = int(partitions) if partitions else bucket_count(spark, max(e_count, n))
+    P = int(partitions) if partitions else bucket_count(spark)
 
     bucket = int(bucket_edges) if bucket_edges else max(256, math.ceil(e_count / (4 * P)))
     # Fewer than E / bucket sources can exceed the bucket, so this table is small.

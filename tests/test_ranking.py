@@ -174,6 +174,19 @@ def test_round_plan_does_not_shuffle_edges(spark):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     # Edges and vertices are read from their bucketed tables in place.
     assert "linkrank_links_" in plan
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        captured.clear()
+        for _ in rank_rounds(graph, 1, store=store):
+            pass
+        plan = captured[-1]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert len(scans) >= 2 and all("Bucketed: true" in line for line in scans)
 
 
 def test_plan_size_does_not_grow_with_rounds(spark):
