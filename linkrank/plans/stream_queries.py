@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import changes as change_ops
-from linkrank.operators.ranking import build_rank_graph, rank_to_fixed_point
 from linkrank.sources.paths import new_job_folder
 from linkrank.sources.tables import read_table
 from linkrank.streaming import changes as streams
@@ -66,37 +65,11 @@ def stream_hourly_link_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_rank_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Ranks kept current while the change feed streams in: after each
-    micro-batch the edge set is the crawl's pairs merged with every change
-    so far, re-ranked to its fixed point starting from the previous ranks.
-    Returns ``node_id, rank`` after the last batch."""
+    micro-batch the crawl's pairs merged with every change so far are
+    re-ranked to their fixed point from the previous ranks. Returns
+    ``node_id, rank`` after the last batch."""
     work = new_job_folder(spark, "stream-rank")
     base = change_ops.base_pairs(read_table(spark, root, "web_links"))
     pages = read_table(spark, root, "web_nodes").select(F.col("node_id").alias("id"))
-    pair_writer = streams.link_upsert_writer(f"{work}/pairs")
-    latest: dict[str, DataFrame] = {}
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        pair_writer(batch, batch_id)
-        winners = streams.read_keyed_table(spark, f"{work}/pairs", ["src_id", "dst_id"])
-        edges = (
-            base.select("src_id", "dst_id", F.lit(True).alias("in_base"))
-            .join(winners.select("src_id", "dst_id", "present"), ["src_id", "dst_id"], "full")
-            .where(F.coalesce("present", "in_base"))
-            .select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"))
-        )
-        graph = build_rank_graph(edges, pages)
-        ranks, _ = rank_to_fixed_point(graph, damping=DAMPING, start=latest.get("ranks"))
-        path = f"{work}/ranks/batch={batch_id}"
-        ranks.write.mode("errorifexists").parquet(path)
-        latest["ranks"] = spark.read.parquet(path)
-
-    query = (
-        streams.pair_winners(_feed(spark, root))
-        .writeStream.outputMode("update")
-        .foreachBatch(refresh)
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return latest["ranks"].select(F.col("id").alias("node_id"), "rank")
+    streams.start_rank_refresh(_feed(spark, root), base, pages, work, DAMPING).awaitTermination()
+    return streams.read_latest_ranks(spark, work).select(F.col("id").alias("node_id"), "rank")

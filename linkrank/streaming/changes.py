@@ -288,3 +288,69 @@ def start_hourly_counts(
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def start_rank_refresh(
+    changes: DataFrame,
+    base: DataFrame,
+    pages: DataFrame,
+    work_dir: str,
+    damping: float = 0.85,
+    tolerance: float = 1e-6,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep ranks current while changes stream in.
+
+    After each micro-batch the edge set is ``base`` (``src_id, dst_id``
+    pairs) merged with every change so far; it is ranked to its fixed point
+    starting from the previous batch's ranks, and the ranks are written to
+    ``<work_dir>/ranks/batch=<id>``. ``pages`` (``id``) are vertices even
+    without links. A replayed batch whose ranks are written is skipped.
+    """
+    from linkrank.operators.ranking import build_rank_graph, rank_to_fixed_point
+
+    work_dir = work_dir.rstrip("/")
+    pairs_dir = f"{work_dir}/pairs"
+    ranks_dir = f"{work_dir}/ranks"
+    pair_writer = link_upsert_writer(pairs_dir)
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        pair_writer(batch, batch_id)
+        if batch_written(spark, ranks_dir, batch_id):
+            return
+        winners = read_keyed_table(spark, pairs_dir, ["src_id", "dst_id"])
+        edges = (
+            base.select("src_id", "dst_id", F.lit(True).alias("in_base"))
+            .join(winners.select("src_id", "dst_id", "present"), ["src_id", "dst_id"], "full")
+            .where(F.coalesce("present", "in_base"))
+            .select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"))
+        )
+        earlier = read_batches(spark, ranks_dir)
+        start = None
+        if earlier is not None:
+            start = (
+                earlier.where(F.col("batch") < batch_id)
+                .groupBy("id")
+                .agg(F.max_by("rank", "batch").alias("rank"))
+            )
+        graph = build_rank_graph(edges, pages)
+        ranks, _ = rank_to_fixed_point(graph, damping=damping, tolerance=tolerance, start=start)
+        append_batch_once(ranks, ranks_dir, batch_id)
+
+    writer = (
+        pair_winners(changes)
+        .writeStream.outputMode("update")
+        .foreachBatch(refresh)
+        .option("checkpointLocation", f"{work_dir}/checkpoint")
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def read_latest_ranks(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Ranks ``id, rank`` written after the newest complete batch."""
+    ranks = read_batches(spark, f"{work_dir.rstrip('/')}/ranks")
+    newest = ranks.agg(F.max("batch").alias("batch"))
+    return ranks.join(newest, "batch").select("id", "rank")

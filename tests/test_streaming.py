@@ -1,6 +1,8 @@
 import datetime
 import os
 
+from pyspark.sql import functions as F
+
 from linkrank.operators import changes as batch_changes
 from linkrank.operators.quality import valid_changes
 from linkrank.streaming import changes as streams
@@ -62,3 +64,24 @@ def test_hourly_counts_use_arrival_deadline(spark, scratch):
     # Hours close once the feed passes their deadline; each is emitted once.
     rows = streams.read_batches(spark, emitted).collect()
     assert sorted(r.window_start for r in rows) == [T0, T0 + H, T0 + 2 * H]
+
+
+def test_rank_refresh_ends_at_the_fixed_point_of_the_merged_graph(spark, scratch):
+    from linkrank.operators.ranking import build_rank_graph, rank_to_fixed_point
+
+    feed_dir = os.path.join(scratch, "feed")
+    _write_feed(spark, feed_dir, FEED)
+    base = spark.createDataFrame([(1, 4), (2, 1), (3, 1), (4, 5)], "src_id long, dst_id long")
+    pages = spark.createDataFrame([(v,) for v in range(1, 8)], "id long")
+    work = os.path.join(scratch, "work")
+    streams.start_rank_refresh(_stream(spark, feed_dir), base, pages, work).awaitTermination()
+    got = {r.id: r.rank for r in streams.read_latest_ranks(spark, work).collect()}
+
+    all_rows = spark.createDataFrame([r for part in FEED for r in part], SCHEMA)
+    merged = batch_changes.upsert_link_changes(base, all_rows)
+    edges = merged.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"))
+    want_df, _ = rank_to_fixed_point(build_rank_graph(edges, pages), tolerance=1e-9)
+    want = {r.id: r.rank for r in want_df.collect()}
+    assert set(got) == set(want)
+    for v in want:
+        assert abs(got[v] - want[v]) <= 1e-6 * want[v]
