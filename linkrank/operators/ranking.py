@@ -81,16 +81,26 @@ class RankGraph:
         return self.nodes.sparkSession
 
 
-def bucket_count(spark) -> int:
-    """Buckets for the stored graph tables: ``spark.sql.shuffle.partitions``.
-
-    The per-target sums of every round are shuffled into that many
-    partitions; vertex and edge tables bucketed the same way join them with
-    no further exchange. With any other count the planner drops the
-    bucketing and shuffles the vertex table every round. Size the setting
-    to the graph (about a million edges per partition).
+# Edges per bucket of the stored edge table (about 16 MB of rows).
+EDGES_PER_BUCKET = 1_000_000
+
+
+def bucket_count(spark, rows: int, rows_per_bucket: int = EDGES_PER_BUCKET) -> int:
+    """Buckets for the stored graph tables.
+
+    One per ``rows_per_bucket`` rows, at least one per core (the default
+    parallelism) and at most ``spark.sql.shuffle.partitions``. The senders of
+    every round are shuffled into the edge buckets, whatever their number,
+    so the edges never move. The per-target sums are shuffled into
+    ``spark.sql.shuffle.partitions`` partitions: when the bucket count
+    equals it (any graph of more than a million edges per partition) the
+    vertex table joins them with no exchange; a smaller graph gets fewer
+    buckets and the planner moves its small vertex side instead, which
+    keeps rounds on small graphs from running hundreds of near-empty tasks.
     """
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    limit = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores = max(1, int(spark.sparkContext.defaultParallelism))
+    return min(limit, max(cores, math.ceil(rows / rows_per_bucket)))
 
 
 def build_rank_graph(
@@ -134,7 +144,7 @@ def build_rank_graph(
     )
     totals = degrees.agg(F.count(F.lit(1)).alias("n"), F.sum("outdeg").alias("e")).first()
     n, e_count = int(totals["n"]), int(totals["e"] or 0)
-    P = int(partitions) if partitions else bucket_count(spark)
+    P = int(partitions) if partitions else bucket_count(spark, e_count)
 
     bucket = int(bucket_edges) if bucket_edges else max(256, math.ceil(e_count / (4 * P)))
     # Fewer than E / bucket sources can exceed the bucket, so this table is small.

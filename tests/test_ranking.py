@@ -161,7 +161,8 @@ def test_fixed_point_and_seeded(spark):
 
 def test_round_plan_does_not_shuffle_edges(spark):
     df = spark.range(0, 2000).select((F.col("id") % 97).alias("src"), (F.col("id") % 13).alias("dst"))
-    graph = build_rank_graph(df)
+    # As many buckets as shuffle partitions: the layout of a large graph.
+    graph = build_rank_graph(df, partitions=int(spark.conf.get("spark.sql.shuffle.partitions")))
     captured = []
 
     def store(round_no, frame):
