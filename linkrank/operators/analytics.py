@@ -212,7 +212,7 @@ def host_rank_concentration(ranks: DataFrame, web_nodes: DataFrame) -> DataFrame
 
 
 def spam_rank_share(ranks: DataFrame, web_nodes: DataFrame) -> DataFrame:
-    """Rank held per review verdict: ``spam_label, pages, rank_sum, mean_rank``."""
+    """Rank held per spam review label: ``spam_label, pages, rank_sum, mean_rank``."""
     pages = web_nodes.select(F.col("node_id").alias("id"), "spam_label").join(ranks, "id")
     return (
         pages.groupBy("spam_label")
