@@ -360,8 +360,10 @@ def rank_to_fixed_point(
     dominates, the distance to the fixed point is ``d / (1 - d)`` times the
     last change; iteration stops when that estimate, with a margin of 3,
     falls below the tolerance. The check (one small join of two stored
-    rounds) starts after ``min_rounds`` and runs every ``check_every``
-    rounds. Returns the ranks and the number of rounds run.
+    rounds) starts after ``min_rounds``; from the rate at which changes
+    shrink it predicts the round the rule will hold and checks again just
+    before it (at most ``check_every`` rounds apart until a rate is known,
+    at most 30 after). Returns the ranks and the number of rounds run.
     """
     d = check_damping(damping)
     if d >= 1.0:
@@ -370,16 +372,24 @@ def rank_to_fixed_point(
     previous = None
     rounds = 0
     state = None
+    next_check = min_rounds + 1
+    last_check: tuple[int, float] | None = None
     for rounds, state in rank_rounds(
         graph, max_rounds, damping=d, start=start, teleport=teleport, keys=keys, store=store
     ):
-        if (
-            previous is not None
-            and rounds > min_rounds
-            and (rounds - min_rounds) % max(1, check_every) == 0
-            and max_relative_change(previous, state, keys) <= stop_at
-        ):
-            break
+        if previous is not None and rounds >= next_check:
+            change = max_relative_change(previous, state, keys)
+            if change <= stop_at:
+                break
+            next_check = rounds + max(1, check_every)
+            if last_check is not None and 0.0 < change < last_check[1]:
+                # Changes shrink geometrically: skip checks until just
+                # before the round where the rule is expected to hold.
+                rate = (change / last_check[1]) ** (1.0 / (rounds - last_check[0]))
+                if rate < 1.0:
+                    needed = math.log(stop_at / change) / math.log(rate)
+                    next_check = rounds + max(1, min(30, int(needed) - 1))
+            last_check = (rounds, change)
         previous = state
     if state is None:
         return uniform_vector(graph), 0
