@@ -363,7 +363,7 @@ def rank_to_fixed_point(
     rounds) starts after ``min_rounds``; from the rate at which changes
     shrink it predicts the round the rule will hold and checks again just
     before it (at most ``check_every`` rounds apart until a rate is known,
-    at most 30 after). Returns the ranks and the number of rounds run.
+    at most 10 after). Returns the ranks and the number of rounds run.
     """
     d = check_damping(damping)
     if d >= 1.0:
@@ -388,7 +388,7 @@ def rank_to_fixed_point(
                 rate = (change / last_check[1]) ** (1.0 / (rounds - last_check[0]))
                 if rate < 1.0:
                     needed = math.log(stop_at / change) / math.log(rate)
-                    next_check = rounds + max(1, min(30, int(needed) - 1))
+                    next_check = rounds + max(1, min(10, int(needed) - 1))
             last_check = (rounds, change)
         previous = state
     if state is None:
