@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW_WORDS = 13
@@ -22,33 +22,40 @@ BLOCK_WINDOWS = 200_000
 HIT_SHARE = 20
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_WORD_GAPS = "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
+_WORD_GAPS = "[\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
 
 
-def normalised_words(text: Column) -> Column:
-    """Lower-case words of digits, letters and non-ASCII characters; null has none."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER)
-    return F.split(F.trim(F.regexp_replace(lowered, _WORD_GAPS, " ")), " ")
+def lower_ascii(text: Column) -> Column:
+    return F.translate(text, _UPPER, _LOWER)
+
+
+def split_words(text: Column) -> Column:
+    """Words of digits, letters and non-ASCII characters, in their own case.
+
+    The first and the last entry may be empty; no other can be.
+    """
+    return F.split(F.coalesce(text, F.lit("")), _WORD_GAPS)
 
 
 def _word_count(words: Column) -> Column:
-    return F.when(words[0] == "", 0).otherwise(F.size(words)).cast("long")
+    blank = (words[0] == "").cast("int") + ((F.size(words) > 1) & (F.element_at(words, -1) == "")).cast("int")
+    return (F.size(words) - blank).cast("long")
 
 
 def benchmark_windows(benchmark: DataFrame, item_column: str, text_column: str, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Every distinct window of the benchmark with the items that hold it.
 
-    Returns ``(window, length, key, key_place, items)``. An item of fewer
+    Returns ``(window, length, key, key_length, key_place, items)``. An item of fewer
     than ``window_words`` words, but not none, is one window.
     """
-    items = benchmark.select(F.col(item_column).cast("string").alias("item"), normalised_words(F.col(text_column)).alias("words"))
-    items = items.where(F.col("words")[0] != "")
+    items = benchmark.select(F.col(item_column).cast("string").alias("item"), F.array_remove(split_words(lower_ascii(F.col(text_column))), "").alias("words"))
+    items = items.where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - window_words + 1))
     windows = items.select("item", F.explode(F.transform(starts, lambda i: F.slice("words", i, window_words))).alias("words"))
     key = F.array_max(F.transform("words", lambda w: F.struct(F.length(w).alias("length"), w.alias("word"))))["word"]
     return (
         windows.groupBy("words").agg(F.collect_set("item").alias("items"))
-        .select(F.array_join("words", " ").alias("window"), F.size("words").alias("length"), key.alias("key"), F.array_position("words", key).cast("int").alias("key_place"), "items")
+        .select(F.array_join("words", " ").alias("window"), F.size("words").alias("length"), F.lower(key).alias("key"), F.length(key).alias("key_length"), F.array_position("words", key).cast("int").alias("key_place"), "items")
     )
 
 
@@ -58,16 +65,19 @@ def find_hits(texts: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     Returns ``(id, start, length, items)``: ``start`` counts words from 1.
     """
     windows = benchmark_windows(benchmark, item_column, item_text_column, window_words).checkpoint()
-    blocks = max(1, -(-windows.count() // BLOCK_WINDOWS))
-    words = texts.select(F.col(id_column).alias("id"), normalised_words(F.col(text_column)).alias("words"))
-    places = words.select("id", "words", F.posexplode("words").alias("place", "key"))
+    count, shortest_key = windows.agg(F.count("*"), F.coalesce(F.min("key_length"), F.lit(0))).first()
+    blocks = max(1, -(-count // BLOCK_WINDOWS))
+    words = texts.select(F.col(id_column).alias("id"), split_words(F.col(text_column)).alias("words"))
+    # Every text has an entry, and the outer form spares a second split to check that.
+    places = words.select("id", "words", F.posexplode_outer("words").alias("place", "word")).where(F.length("word") >= shortest_key).withColumn("key", F.lower("word"))
+    blank_first = (F.col("words")[0] == "").cast("int")
     found = []
     for block in range(blocks):
         part = windows.where(F.pmod(F.hash("window"), F.lit(blocks)) == block)
         start = F.col("place") + 2 - F.col("key_place")
         hits = places.join(F.broadcast(part), "key").where((start >= 1) & (start + F.col("length") - 1 <= F.size("words")))
-        hits = hits.where(F.array_join(F.slice("words", F.greatest(start, F.lit(1)), F.col("length")), " ") == F.col("window"))
-        found.append(hits.select("id", start.alias("start"), "length", "items"))
+        hits = hits.where(lower_ascii(F.array_join(F.slice("words", F.greatest(start, F.lit(1)), F.col("length")), " ")) == F.col("window"))
+        found.append(hits.select("id", (start - blank_first).alias("start"), "length", "items"))
     return reduce(DataFrame.unionByName, found)
 
 
@@ -96,7 +106,7 @@ def contamination(texts: DataFrame, benchmark: DataFrame, id_column: str = "doc_
                 concat(done, array(s))))"""
     )
     by_text = by_text.select("id", merged.alias("spans"), "items")
-    counts = texts.select(F.col(id_column).alias("id"), _word_count(normalised_words(F.col(text_column))).alias("n_words"))
+    counts = texts.select(F.col(id_column).alias("id"), _word_count(split_words(F.col(text_column))).alias("n_words"))
     n_hit = F.coalesce(F.expr("aggregate(spans, 0L, (n, s) -> n + s.last - s.first + 1)"), F.lit(0).cast("long"))
     none = F.array().cast("array<string>")
     return counts.join(by_text, "id", "left").select(
