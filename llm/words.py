@@ -76,37 +76,58 @@ def text_chunks(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.nd
 
 
 def lower_table(separators: np.ndarray) -> np.ndarray:
-    """A byte table that lower-cases A-Z and turns every separator into 0."""
+    """A byte table that lower-cases A-Z and turns every separator into 0.
+
+    A zero byte in a text is no separator; it takes the place of "A", which
+    lower-casing has left free.
+    """
     table = np.arange(256, dtype=np.uint8)
     table[65:91] += 32
+    table[0] = 65
     table[separators] = 0
     return table
 
 
-def word_hashes(
-    data: np.ndarray, starts: np.ndarray, table: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, starts: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash every word of a run of texts.
 
     Returns the hashes in text order, and for each text the index of its
     first word, followed by the number of words.
     """
     letters = table[data]
+    first, last = word_bounds(letters, starts)
+    return piece_hashes(letters, first, last), np.searchsorted(first, starts)
+
+
+def word_bounds(letters: np.ndarray, starts: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """First and last byte of every word; ``cuts`` marks bytes that start a new one."""
     inside = letters != 0
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     ends = inside.copy()
     ends[:-1] &= ~inside[1:]
-    cuts = starts[1:-1]
-    cuts = cuts[(cuts > 0) & (cuts < len(data))]
-    begins[cuts] = inside[cuts]  # a word never crosses into the next text
-    ends[cuts - 1] = inside[cuts - 1]
-    first, last = np.flatnonzero(begins), np.flatnonzero(ends)
-    powers, inverse = _power_tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[letters] * powers[: len(data)], out=sums[1:])
-    hashes = mix((sums[last + 1] - sums[first]) * inverse[first])
-    return hashes, np.searchsorted(first, starts)
+    edges = starts[1:-1]
+    edges = edges[(edges > 0) & (edges < len(letters))]
+    begins[edges] = inside[edges]  # a word never crosses into the next text
+    ends[edges - 1] = inside[edges - 1]
+    if cuts is not None:
+        begins |= cuts
+        ends[:-1] |= cuts[1:]
+    return np.flatnonzero(begins), np.flatnonzero(ends)
+
+
+def piece_hashes(letters: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hashes of the byte runs from ``first`` to ``last``, both included."""
+    powers, inverse = _power_tables(len(letters) + 1)
+    sums = np.zeros(len(letters) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUES[letters] * powers[: len(letters)], out=sums[1:])
+    return mix((sums[last + 1] - sums[first]) * inverse[first])
+
+
+def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Indices of many ranges, one after the other."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
 
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
