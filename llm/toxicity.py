@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from llm.words import lower_table, piece_hashes, text_chunks, word_bounds
+from llm.words import ASCII_GAPS, lower_table, piece_hashes, text_chunks, word_bounds
 
 # Bounds of what is learnt from labelled rows: examples per class, and terms.
 EXAMPLES_PER_CLASS = 4000
@@ -32,8 +32,7 @@ BLOCK_EXAMPLES = 64
 # Least z-score between a term's document shares among toxic and clean examples.
 LEAST_Z = 6.0
 
-_GAPS = np.array([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)], dtype=np.uint8)
-_LETTERS = lower_table(_GAPS)
+_LETTERS = lower_table(ASCII_GAPS)
 
 
 def _terms(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

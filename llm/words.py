@@ -26,6 +26,9 @@ _RUN_BASE = np.uint64(0xD6E8FEB86659FD93)
 # Bytes that end a word: the six ASCII white-space characters.
 SPACE_BYTES = np.array([0x20, *range(0x09, 0x0E)], dtype=np.uint8)
 
+# ASCII bytes that are neither letters nor digits.
+ASCII_GAPS = np.array([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)], dtype=np.uint8)
+
 _powers = np.ones(1, dtype=np.uint64)
 _inverse_powers = np.ones(1, dtype=np.uint64)
 
