@@ -8,8 +8,8 @@ equal sets are one set from the start. The join then works in three steps:
    shared within a batch are counted there, and only one witness travels,
    so a run's list holds at most one entry per batch.
 2. The sets left are indexed by their rarest runs. A list is not paired
-   with itself: its members are compared with the list's first set, and a
-   set linked with it takes over that set's class as its own answer.
+   with itself: its members are compared with one leading set at a
+   time, and a set linked with it takes over its class as its own answer.
 3. Only members of one list that are still in different classes are
    compared, and only within blocks of similar size, with the position of
    the shared run bounding what two sets can have in common.
@@ -34,6 +34,11 @@ from llm.words import SPACE_BYTES, lower_table, mix, run_hashes, text_chunks, wo
 # Two texts link when PERCENT * |union| <= 100 * |intersection|.
 PERCENT = 75
 RUN_WORDS = 5
+LEAST_BUCKETS = 64
+# How often a list's members are compared with a leader of another class.
+LEADER_ROUNDS = 1
+# Words of 64 bits that hold the parity of a set's runs by hash.
+PARITY_WORDS = 8
 
 
 def word_sets(column: pa.Array, run_words: int = RUN_WORDS) -> Iterator[np.ndarray]:
@@ -136,7 +141,9 @@ def _tokens(run_words: int):
             sets = [runs.view(np.int64) for runs in word_sets(batch.column("text"), run_words)]
             offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             values = pa.array(np.concatenate(sets) if sets else np.zeros(0, np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.ListArray.from_arrays(pa.array(offsets), values)], names=["set_id", "runs"])
+            parity = [np.packbits(np.bincount(runs & (64 * PARITY_WORDS - 1), minlength=64 * PARITY_WORDS) & 1).view(np.int64) for runs in sets]
+            columns = [batch.column("set_id"), pa.ListArray.from_arrays(pa.array(offsets), values), pa.array(parity, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["set_id", "runs", "parity"])
 
     return scan
 
@@ -160,7 +167,7 @@ def similar_texts(texts: DataFrame, id_column: str = "doc_id", text_column: str
     """
     spark = texts.sparkSession
     folder = new_job_folder(spark, "similar-texts")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(LEAST_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
     source = texts.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     source = source.withColumn("key", F.xxhash64("text"))
     id_type = source.schema["id"].dataType
@@ -181,7 +188,7 @@ def similar_texts(texts: DataFrame, id_column: str = "doc_id", text_column: str
     least = F.greatest(F.lit(1), F.expr(f"int(ceil(n * {percent} / 100)) div 8"))
     kept = first.join(found, "set_id").where(F.col("found") >= least).select("set_id", "n", "first.id", "first.key")
     chosen = source.join(kept, source["id"].eqNullSafe(kept["id"]) & (source["key"] == kept["key"])).select("set_id", "text")
-    chosen.mapInArrow(_tokens(run_words), "set_id long, runs array<long>").dropDuplicates(["set_id"]).write.parquet(f"{folder}/sets")
+    chosen.mapInArrow(_tokens(run_words), "set_id long, runs array<long>, parity array<long>").dropDuplicates(["set_id"]).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets").withColumn("n", F.size("runs"))
 
     links = _links(sets, folder, percent)
@@ -207,41 +214,51 @@ def _links(sets: DataFrame, folder: str, percent: int) -> DataFrame:
     shared = runs.groupBy("run").agg(F.count("*").alias("df")).where("df > 1")
     ranked = (
         runs.join(shared, "run").groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("df", "run"))).alias("rarest"))
-        .join(sets.select("set_id", "n"), "set_id")
+        .join(sets.select("set_id", "n", "parity"), "set_id")
     )
     # Runs that no other set has come first in rarity order and take up places.
     alone = F.col("n") - F.size("rarest")
     places = F.col("n") - F.expr(f"int(ceil(n * {percent} / 100))") + 1 - alone
-    ranked.where(places > 0).select("set_id", "n", alone.alias("alone"), F.posexplode(F.slice("rarest", F.lit(1), places)).alias("place", "entry")).select(
-        "set_id", "n", (F.col("alone") + F.col("place")).alias("place"), F.col("entry.run").alias("run")
+    ranked.where(places > 0).select("set_id", "n", "parity", alone.alias("alone"), F.posexplode(F.slice("rarest", F.lit(1), places)).alias("place", "entry")).select(
+        "set_id", "n", "parity", "alone", "place", F.col("entry.run").alias("run"), ((F.col("n") - F.col("alone")) * (100 + percent) >= 2 * percent * F.col("n")).alias("rich")
     ).write.parquet(f"{folder}/index")
     index = spark.read.parquet(f"{folder}/index")
 
-    leaders = index.groupBy("run").agg(F.min(F.struct("set_id", "n")).alias("leader"))
-    near = (
-        index.join(leaders, "run").where(f"set_id <> leader.set_id and 100 * least(n, leader.n) >= {percent} * greatest(n, leader.n)")
-        .select(F.col("set_id").alias("a"), F.col("leader.set_id").alias("b")).distinct()
-    )
-    _compared(near, sets, percent).write.parquet(f"{folder}/near")
-    near = spark.read.parquet(f"{folder}/near")
-    classes = connected_components(near.where("linked").select("a", "b")).withColumnRenamed("node", "set_id")
-
-    index = index.join(classes, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    # Two sets of one size share 2t / (1 + t) of their runs to link, and the larger of
+    # two needs less. So one of any pair is rich: it has that many runs in common with others.
+    near = spark.createDataFrame([], "a long, b long, linked boolean")
+    classes = spark.createDataFrame([], "set_id long, component long")
+    plain = index
+    for turn in range(LEADER_ROUNDS):
+        index = plain.join(classes, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+        leaders = index.where("rich").groupBy("run").agg(F.min(F.struct(F.xxhash64(F.lit(turn), "component"), "component", "set_id", "n")).alias("leader"))
+        pairs = (
+            index.join(leaders, "run").where(f"component <> leader.component and 100 * least(n, leader.n) >= {percent} * greatest(n, leader.n)")
+            .select(F.greatest("set_id", "leader.set_id").alias("a"), F.least("set_id", "leader.set_id").alias("b")).distinct()
+        )
+        _compared(pairs.join(near, ["a", "b"], "left_anti"), sets, percent).write.parquet(f"{folder}/near/turn={turn}")
+        near = spark.read.schema("a long, b long, linked boolean").parquet(f"{folder}/near")
+        classes = connected_components(near.where("linked").select("a", "b")).withColumnRenamed("node", "set_id")
+
+    index = plain.join(classes, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     mixed = index.groupBy("run").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("run")
     # Sizes within the threshold lie in the same or in neighbouring blocks.
     block = F.floor(F.log("n") / float(np.log(100 / percent))).cast("int")
-    left = index.join(mixed, "run", "left_semi").withColumn("block", block)
-    right = left.select("run", *(F.col(c).alias(f"other_{c}") for c in ("set_id", "n", "place", "component")), F.explode(F.array("block", F.col("block") + 1)).alias("block"))
-    most = "least(place, other_place) + least(n - place, other_n - other_place)"
+    members = index.join(mixed, "run", "left_semi").withColumn("block", block)
+    others = members.select("run", *(F.col(c).alias(f"other_{c}") for c in ("set_id", "n", "parity", "alone", "place", "component", "rich")), F.explode(F.expr("array(block - 1, block, block + 1)")).alias("block"))
+    most = "least(place, other_place) + least(n - alone - place, other_n - other_alone - other_place)"
+    # Bits that differ are runs that only one of the two sets has.
+    apart = " + ".join(f"bit_count(parity[{i}] ^ other_parity[{i}])" for i in range(PARITY_WORDS))
     far = (
-        left.join(right, ["run", "block"])
-        .where(f"component <> other_component and (n > other_n or n = other_n and set_id > other_set_id or floor(ln(n)/{float(np.log(100 / percent))}) > floor(ln(other_n)/{float(np.log(100 / percent))}))")
+        members.where("rich").join(others, ["run", "block"])
+        .where("component <> other_component and (not other_rich or set_id > other_set_id)")
         .where(f"100 * least(n, other_n) >= {percent} * greatest(n, other_n) and (100 + {percent}) * ({most}) >= {percent} * (n + other_n)")
+        .where(f"(100 + {percent}) * ({apart}) <= (100 - {percent}) * (n + other_n)")
         .select(F.greatest("set_id", "other_set_id").alias("a"), F.least("set_id", "other_set_id").alias("b")).distinct()
-        .join(near.select("a", "b"), ["a", "b"], "left_anti")
+        .join(near, ["a", "b"], "left_anti")
     )
     _compared(far, sets, percent).write.parquet(f"{folder}/far")
-    return near.unionByName(spark.read.parquet(f"{folder}/far")).where("linked").select("a", "b")
+    return near.select("a", "b", "linked").unionByName(spark.read.parquet(f"{folder}/far")).where("linked").select("a", "b")
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
