@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.columns import check_damping, check_rounds, teleport_share
-from linkrank.operators.ranking import Store, bucket_count, checkpoint_store
+from linkrank.operators.ranking import Store, checkpoint_store
 from linkrank.sources.paths import new_job_folder
 from linkrank.sources.tables import write_bucketed
 
@@ -143,7 +143,7 @@ def deferred_frame(state: DataFrame, partitions: int | None = None) -> tuple[Dat
     )
     ids = vertices.unionByName(sink_present)
     frame = checkpoint_store(0, ids.join(state.select("id", "next"), "id", "left"))
-    P = partitions or bucket_count(spark, frame.count())
+    P = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
     table = write_bucketed(frame, new_job_folder(spark, "deferred-frame"), ["id"], P, "adjacency")
     n = table.where(F.col("id") != 0).count()
     return table, n

@@ -94,7 +94,7 @@ def monte_carlo_pagerank(
         # that jump get a distinct negative key so they spread over tasks
         # and match no edge.
         moving = (
-            walkers.where(F.rand(seed * 7_919 + step) < F.lit(d))
+            walkers.where(F.rand(seed * 7_919 + step + 500_009) < F.lit(d))
             .join(nodes, walkers.at == nodes.s)
             .select("outdeg", "first", draw.alias("u"))
             .select(

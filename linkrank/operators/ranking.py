@@ -81,28 +81,6 @@ class RankGraph:
         return self.nodes.sparkSession
 
 
-# Edges per bucket of the stored edge table (about 16 MB of rows).
-EDGES_PER_BUCKET = 1_000_000
-
-
-def bucket_count(spark, rows: int, rows_per_bucket: int = EDGES_PER_BUCKET) -> int:
-    """Buckets for the stored graph tables.
-
-    One per ``rows_per_bucket`` rows, at least one per core (the default
-    parallelism) and at most ``spark.sql.shuffle.partitions``. The senders of
-    every round are shuffled into the edge buckets, whatever their number,
-    so the edges never move. The per-target sums are shuffled into
-    ``spark.sql.shuffle.partitions`` partitions: when the bucket count
-    equals it (any graph of more than a million edges per partition) the
-    vertex table joins them with no exchange; a smaller graph gets fewer
-    buckets and the planner moves its small vertex side instead, which
-    keeps rounds on small graphs from running hundreds of near-empty tasks.
-    """
-    limit = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    cores = max(1, int(spark.sparkContext.defaultParallelism))
-    return min(limit, max(cores, math.ceil(rows / rows_per_bucket)))
-
-
 def build_rank_graph(
     edges: DataFrame,
     vertices: DataFrame | None = None,
@@ -119,7 +97,10 @@ def build_rank_graph(
     Every edge row is one edge. The vertex set is the given vertices plus all
     edge endpoints. A NULL endpoint is an error. The bucketed tables are
     written under ``work_dir`` (default: a new folder under the session's
-    checkpoint folder).
+    checkpoint folder). ``partitions`` is their number of buckets, by default
+    the session's ``spark.sql.shuffle.partitions``; at that number a round
+    moves neither edges nor vertices. Set either so that a bucket of edges
+    fits a task's memory.
     """
     checked_src = F.when(
         F.col(src).isNull() | F.col(dst).isNull(),
@@ -129,6 +110,7 @@ def build_rank_graph(
         checked_src.cast("bigint").alias("src"), F.col(dst).cast("bigint").alias("dst")
     )
 
+    e = checkpoint_store(0, e)  # read and cleaned once; all that follows uses this copy
     ends = e.select(F.col("src").alias("id")).unionByName(e.select(F.col("dst").alias("id")))
     if vertices is not None:
         ends = ends.unionByName(vertices.select(F.col(vertex).cast("bigint").alias("id")))
@@ -144,7 +126,7 @@ def build_rank_graph(
     )
     totals = degrees.agg(F.count(F.lit(1)).alias("n"), F.sum("outdeg").alias("e")).first()
     n, e_count = int(totals["n"]), int(totals["e"] or 0)
-    P = int(partitions) if partitions else bucket_count(spark, e_count)
+    P = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
 
     bucket = int(bucket_edges) if bucket_edges else max(256, math.ceil(e_count / (4 * P)))
     # Fewer than E / bucket sources can exceed the bucket, so this table is small.
@@ -156,7 +138,7 @@ def build_rank_graph(
         e.join(F.broadcast(hot), "src", "left").select(
             "src",
             F.when(F.col("fanout").isNull(), F.lit(0))
-            .otherwise(F.floor(F.rand(17) * F.col("fanout")).cast("int"))
+            .otherwise(F.pmod(F.xxhash64("dst"), F.col("fanout")).cast("int"))
             .alias("salt"),
             "dst",
         ),
@@ -237,7 +219,7 @@ def rank_rounds(
             F.explode(F.sequence(F.lit(0), F.col("fanout") - 1)).alias("salt"),
         )
         inflow = (
-            graph.links.join(senders, ["src", "salt"])
+            graph.links.join(senders.hint("shuffle_hash"), ["src", "salt"])
             .groupBy(*keys, "dst")
             .agg(F.sum("share").alias("inflow"))
             .withColumnRenamed("dst", "id")
@@ -362,13 +344,19 @@ def rank_to_fixed_point(
     falls below the tolerance. The check (one small join of two stored
     rounds) starts after ``min_rounds``; from the rate at which changes
     shrink it predicts the round the rule will hold and checks again just
-    before it (at most ``check_every`` rounds apart until a rate is known,
-    at most 10 after). Returns the ranks and the number of rounds run.
+    before it (``check_every`` rounds apart until a rate is known). Returns
+    the ranks and the number of rounds run. Uniform ranks are compared in
+    relative terms at any graph size; seeded ones are equal from an absolute
+    difference of 1e-15 down. A run that has not converged after
+    ``max_rounds`` raises ``RuntimeError``.
     """
     d = check_damping(damping)
     if d >= 1.0:
         raise ValueError("a fixed point needs damping below 1")
     stop_at = tolerance * (1.0 - d) / max(d, 1e-12) / 3.0
+    # No uniform rank falls below its teleport share.
+    floor = (1.0 - d) / max(1, graph.vertex_count) if teleport is None else 1e-15 / tolerance
+    change = math.inf
     previous = None
     rounds = 0
     state = None
@@ -377,10 +365,12 @@ def rank_to_fixed_point(
     for rounds, state in rank_rounds(
         graph, max_rounds, damping=d, start=start, teleport=teleport, keys=keys, store=store
     ):
-        if previous is not None and rounds >= next_check:
-            change = max_relative_change(previous, state, keys)
+        if previous is not None and (rounds >= next_check or rounds == max_rounds):
+            change = max_relative_change(previous, state, keys, floor)
             if change <= stop_at:
                 break
+            if rounds == max_rounds:
+                raise RuntimeError(f"ranks still change by {change:.3g} after {rounds} rounds")
             next_check = rounds + max(1, check_every)
             if last_check is not None and 0.0 < change < last_check[1]:
                 # Changes shrink geometrically: skip checks until just
@@ -388,7 +378,7 @@ def rank_to_fixed_point(
                 rate = (change / last_check[1]) ** (1.0 / (rounds - last_check[0]))
                 if rate < 1.0:
                     needed = math.log(stop_at / change) / math.log(rate)
-                    next_check = rounds + max(1, min(10, int(needed) - 1))
+                    next_check = rounds + max(1, int(needed) - 1)
             last_check = (rounds, change)
         previous = state
     if state is None:

@@ -45,8 +45,8 @@ def page_features(edges: DataFrame, web_nodes: DataFrame, ranks: DataFrame, n: i
             F.sum("n").alias(f"{prefix}_links"),
             F.count(F.lit(1)).alias(f"{prefix}_distinct"),
             F.sum(F.when(F.col(me) == F.col(other), F.col("n")).otherwise(0)).alias(f"{prefix}_self"),
-            F.avg(F.when(F.col("nb_label") == 1, 1.0).otherwise(0.0)).alias(f"spam_{prefix}_share"),
-            F.avg(F.when(F.col("nb_label") == 0, 1.0).otherwise(0.0)).alias(f"clean_{prefix}_share"),
+            F.avg(F.when(F.col(me) == F.col(other), None).when(F.col("nb_label") == 1, 1.0).otherwise(0.0)).alias(f"spam_{prefix}_share"),
+            F.avg(F.when(F.col(me) == F.col(other), None).when(F.col("nb_label") == 0, 1.0).otherwise(0.0)).alias(f"clean_{prefix}_share"),
         )
 
     out_side = side("src", "dst", "out")

@@ -10,6 +10,10 @@ from linkrank.sources.paths import is_complete, list_children, new_job_folder, p
 from linkrank.sources.tables import read_table
 
 
+# Most files that one run adds to a crawl day.
+FILES_PER_DAY = 8
+
+
 def ingest_links_job(web_links: DataFrame, table_dir: str) -> DataFrame:
     """Load crawl records into the edge table ``<table_dir>/edges``
     (partitioned by ``crawl_day``) and unresolved ones into
@@ -22,16 +26,19 @@ def ingest_links_job(web_links: DataFrame, table_dir: str) -> DataFrame:
     """
     spark = web_links.sparkSession
     table_dir = table_dir.rstrip("/")
+    schemas = {}
     for name, rows in (
         ("edges", quality.crawl_records(web_links)),
         ("quarantine", quality.unresolved_records(web_links)),
     ):
         path = f"{table_dir}/{name}"
         if path_exists(spark, path) and is_complete(spark, path):
-            seen = spark.read.parquet(path).select("crawl_day", "link_id")
+            seen = spark.read.schema(rows.schema).parquet(path).select("crawl_day", "link_id")
             rows = rows.join(seen, ["crawl_day", "link_id"], "left_anti")
-        rows.write.mode("append").partitionBy("crawl_day").parquet(path)
-    return spark.read.parquet(f"{table_dir}/edges")
+        schemas[name] = rows.schema
+        few_files = rows.repartition("crawl_day", F.pmod(F.xxhash64("link_id"), F.lit(FILES_PER_DAY)))
+        few_files.write.mode("append").partitionBy("crawl_day").parquet(path)
+    return spark.read.schema(schemas["edges"]).parquet(f"{table_dir}/edges")
 
 
 def ingest_links(spark: SparkSession, root: str) -> DataFrame:

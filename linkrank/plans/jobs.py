@@ -73,6 +73,19 @@ def _finished(spark: SparkSession, path: str) -> bool:
     return is_complete(spark, path)
 
 
+def _output_folder(spark: SparkSession, out_dir: str, name: str) -> str:
+    """Where a job's output ``name`` stands, or is to be written.
+
+    That is ``<out_dir>/<name>``. If a run stopped while it wrote there, the
+    next one leaves the partial folder alone and writes to ``<name>-<id>``.
+    """
+    names = [n for n in list_children(spark, out_dir) if n == name or n.startswith(f"{name}-")]
+    done = [n for n in names if is_complete(spark, f"{out_dir}/{n}")]
+    if done:
+        return f"{out_dir}/{done[0]}"
+    return f"{out_dir}/{name}-{uuid.uuid4().hex}" if names else f"{out_dir}/{name}"
+
+
 def link_rank_job(
     graph: Graph,
     out_dir: str,
@@ -89,7 +102,7 @@ def link_rank_job(
     iterations = check_rounds(iterations)
     spark = graph.edges.sparkSession
     out_dir = out_dir.rstrip("/")
-    ranks_path = f"{out_dir}/ranks"
+    ranks_path = _output_folder(spark, out_dir, "ranks")
     if _finished(spark, ranks_path):
         return spark.read.parquet(ranks_path)
     folders = RoundFolders(spark, f"{out_dir}/rounds")
@@ -229,12 +242,13 @@ def deferred_resume_job(
     spark = lines.sparkSession
     check_rounds(iterations)
     out_dir = out_dir.rstrip("/")
-    ranks_path = f"{out_dir}/ranks"
+    ranks_path = _output_folder(spark, out_dir, "ranks")
     if _finished(spark, ranks_path):
         return read_rank_tsv(spark, ranks_path)
     state, rejected = accepted_state(lines, on_rejected)
-    if on_rejected == "keep_apart" and not _finished(spark, f"{out_dir}/rejected"):
-        rejected.write.parquet(f"{out_dir}/rejected-{uuid.uuid4().hex}")
+    rejected_path = _output_folder(spark, out_dir, "rejected")
+    if on_rejected == "keep_apart" and not _finished(spark, rejected_path):
+        rejected.write.parquet(rejected_path)
     frame, n = deferred_ops.deferred_frame(state)
     folders = RoundFolders(spark, f"{out_dir}/rounds")
     done = folders.newest_complete(iterations)

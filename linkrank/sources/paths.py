@@ -44,8 +44,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Reads the session's checkpoint folder (set from ``spark.checkpoint.dir``).
-    A local-mode session without one gets a fresh folder, since all of its
-    executors share the one machine; a cluster session without one is an
+    A local-mode session without one gets a new folder in the warehouse
+    (``spark.sql.warehouse.dir``); a cluster session without one is an
     error, because a machine-local folder would not survive a lost executor.
     """
     sc = spark.sparkContext
@@ -59,9 +59,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
     if sc.master.startswith("local"):
-        import tempfile
-
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="linkrank-checkpoints-"))
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(f"{warehouse}/_checkpoints-{uuid.uuid4().hex}")
         return sc.getCheckpointDir()
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a shared folder "

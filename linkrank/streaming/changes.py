@@ -72,15 +72,12 @@ def batch_written(spark: SparkSession, table_dir: str, batch_id: int) -> bool:
     return _complete_attempt(spark, _batch_dir(table_dir, batch_id)) is not None
 
 
-def append_batch_once(df: DataFrame, table_dir: str, batch_id: int) -> bool:
-    """Write a micro-batch's rows under ``batch=<id>`` unless a complete
-    attempt of that batch exists; returns whether it wrote."""
-    spark = df.sparkSession
-    batch_dir = _batch_dir(table_dir, batch_id)
-    if _complete_attempt(spark, batch_dir):
-        return False
-    df.write.mode("errorifexists").parquet(f"{batch_dir}/attempt={uuid.uuid4().hex}")
-    return True
+def append_batch_once(df: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Write a micro-batch's rows as a new attempt under ``batch=<id>``.
+
+    A batch that Spark replays is written again, because its state is only
+    committed if the batch is read. Readers take one complete attempt."""
+    df.write.mode("errorifexists").parquet(f"{_batch_dir(table_dir, batch_id)}/attempt={uuid.uuid4().hex}")
 
 
 def read_batches(spark: SparkSession, table_dir: str) -> DataFrame | None:

@@ -99,3 +99,18 @@ def test_ingest_is_idempotent(spark, data_dir, scratch):
     first = ingest_links_job(links, scratch).count()
     again = ingest_links_job(links, scratch).count()
     assert first == again == links.where("dst_id is not null").select("link_id").distinct().count()
+
+
+def test_link_rank_job_survives_a_stop_in_the_final_write(spark, scratch):
+    unbroken = {r.node_id: r.rank for r in jobs.link_rank_job(_graph(spark), os.path.join(scratch, "a"), 3).collect()}
+    out = os.path.join(scratch, "b")
+    os.makedirs(os.path.join(out, "ranks"))  # a folder without its success marker
+    got = {r.node_id: r.rank for r in jobs.link_rank_job(_graph(spark), out, 3).collect()}
+    assert got == pytest.approx(unbroken, rel=1e-12)
+    assert jobs.link_rank_job(_graph(spark), out, 3).count() == len(unbroken)
+
+
+def test_ingest_runs_again_without_unresolved_rows(spark, scratch, data_dir):
+    links = read_table(spark, f"{data_dir}/sf0.001", "web_links").where("dst_id is not null")
+    first = ingest_links_job(links, scratch).count()
+    assert ingest_links_job(links, scratch).count() == first > 0

@@ -204,3 +204,9 @@ def test_plan_size_does_not_grow_with_rounds(spark):
     for _ in rank_rounds(graph, 5, store=store):
         pass
     assert sizes[1] == sizes[5]
+
+
+def test_fixed_point_that_is_not_reached_is_an_error(spark):
+    graph = build_rank_graph(spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 2)], "src long, dst long"))
+    with pytest.raises(RuntimeError, match="after 3 rounds"):
+        rank_to_fixed_point(graph, max_rounds=3)

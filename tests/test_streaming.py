@@ -1,6 +1,8 @@
 import datetime
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from linkrank.operators import changes as batch_changes
@@ -85,3 +87,24 @@ def test_rank_refresh_ends_at_the_fixed_point_of_the_merged_graph(spark, scratch
     assert set(got) == set(want)
     for v in want:
         assert abs(got[v] - want[v]) <= 1e-6 * want[v]
+
+
+def test_upsert_stream_restarts_after_a_stop_before_the_commit(spark, scratch, monkeypatch):
+    feed_dir = os.path.join(scratch, "feed")
+    _write_feed(spark, feed_dir, FEED)
+    table, counts, ckpt = (os.path.join(scratch, n) for n in ("pairs", "sources", "ckpt"))
+    write = streams.append_batch_once
+
+    def stopping(df, table_dir, batch_id):
+        write(df, table_dir, batch_id)
+        if batch_id == 2 and table_dir == counts:
+            raise RuntimeError("stopped after the write")
+
+    monkeypatch.setattr(streams, "append_batch_once", stopping)
+    with pytest.raises(Exception, match="stopped after the write"):
+        streams.start_link_upsert(_stream(spark, feed_dir), table, ckpt, counts).awaitTermination()
+    monkeypatch.setattr(streams, "append_batch_once", write)
+    streams.start_link_upsert(_stream(spark, feed_dir), table, ckpt, counts).awaitTermination()
+    all_rows = spark.createDataFrame([r for part in FEED for r in part], SCHEMA)
+    want = {tuple(r) for r in batch_changes.latest_changes(valid_changes(all_rows)).collect()}
+    assert {tuple(r) for r in streams.read_keyed_table(spark, table, ["src_id", "dst_id"]).collect()} == want
