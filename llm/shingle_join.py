@@ -39,6 +39,8 @@ LEAST_BUCKETS = 64
 LEADER_ROUNDS = 1
 # Words of 64 bits that hold the parity of a set's runs by hash.
 PARITY_WORDS = 8
+# Runs before an indexed one that tell whether a pair has met already.
+RECENT_RUNS = 8
 
 
 def word_sets(column: pa.Array, run_words: int = RUN_WORDS) -> Iterator[np.ndarray]:
@@ -219,8 +221,10 @@ def _links(sets: DataFrame, folder: str, percent: int) -> DataFrame:
     # Runs that no other set has come first in rarity order and take up places.
     alone = F.col("n") - F.size("rarest")
     places = F.col("n") - F.expr(f"int(ceil(n * {percent} / 100))") + 1 - alone
-    ranked.where(places > 0).select("set_id", "n", "parity", alone.alias("alone"), F.posexplode(F.slice("rarest", F.lit(1), places)).alias("place", "entry")).select(
-        "set_id", "n", "parity", "alone", "place", F.col("entry.run").alias("run"), ((F.col("n") - F.col("alone")) * (100 + percent) >= 2 * percent * F.col("n")).alias("rich")
+    recent = lambda i: F.filter(F.array(*(F.get("rarest", i - back)["run"] for back in range(1, RECENT_RUNS + 1))), lambda run: run.isNotNull())
+    entries = F.transform(F.slice("rarest", F.lit(1), places), lambda entry, i: F.struct(entry["run"].alias("run"), recent(i).alias("recent")))
+    ranked.where(places > 0).select("set_id", "n", "parity", alone.alias("alone"), F.posexplode(entries).alias("place", "entry")).select(
+        "set_id", "n", "parity", "alone", "place", "entry.run", "entry.recent", ((F.col("n") - F.col("alone")) * (100 + percent) >= 2 * percent * F.col("n")).alias("rich")
     ).write.parquet(f"{folder}/index")
     index = spark.read.parquet(f"{folder}/index")
 
@@ -245,7 +249,7 @@ def _links(sets: DataFrame, folder: str, percent: int) -> DataFrame:
     # Sizes within the threshold lie in the same or in neighbouring blocks.
     block = F.floor(F.log("n") / float(np.log(100 / percent))).cast("int")
     members = index.join(mixed, "run", "left_semi").withColumn("block", block)
-    others = members.select("run", *(F.col(c).alias(f"other_{c}") for c in ("set_id", "n", "parity", "alone", "place", "component", "rich")), F.explode(F.expr("array(block - 1, block, block + 1)")).alias("block"))
+    others = members.select("run", *(F.col(c).alias(f"other_{c}") for c in ("set_id", "n", "parity", "alone", "place", "recent", "component", "rich")), F.explode(F.expr("array(block - 1, block, block + 1)")).alias("block"))
     most = "least(place, other_place) + least(n - alone - place, other_n - other_alone - other_place)"
     # Bits that differ are runs that only one of the two sets has.
     apart = " + ".join(f"bit_count(parity[{i}] ^ other_parity[{i}])" for i in range(PARITY_WORDS))
@@ -254,6 +258,7 @@ def _links(sets: DataFrame, folder: str, percent: int) -> DataFrame:
         .where("component <> other_component and (not other_rich or set_id > other_set_id)")
         .where(f"100 * least(n, other_n) >= {percent} * greatest(n, other_n) and (100 + {percent}) * ({most}) >= {percent} * (n + other_n)")
         .where(f"(100 + {percent}) * ({apart}) <= (100 - {percent}) * (n + other_n)")
+        .where("not arrays_overlap(recent, other_recent)")  # the pair has met at an earlier run
         .select(F.greatest("set_id", "other_set_id").alias("a"), F.least("set_id", "other_set_id").alias("b")).distinct()
         .join(near, ["a", "b"], "left_anti")
     )
