@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.ordering import top_k, top_k_per_group
+from linkrank.operators.ordering import best_rank_first, top_k, top_k_per_group
 
 
 def degree_profile(edges: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def dangling_pages(edges: DataFrame, vertices: DataFrame, web_nodes: DataFrame)
 
 def top_ranked_pages(ranks: DataFrame, web_nodes: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` highest ranks (ties by ``node_id``): ``pos, node_id, url, rank``."""
-    best = top_k(ranks, k, [F.col("rank").desc(), F.col("id").asc()])
+    best = top_k(ranks, k, best_rank_first())
     urls = web_nodes.select(F.col("node_id").alias("id"), "url")
     return best.join(urls, "id", "left").select(
         F.col("pos").cast("int").alias("pos"), F.col("id").alias("node_id"), "url", "rank"
@@ -72,7 +72,7 @@ def top_ranked_pages(ranks: DataFrame, web_nodes: DataFrame, k: int = 100) -> Da
 def top_pages_per_host(ranks: DataFrame, web_nodes: DataFrame, k: int = 5) -> DataFrame:
     """Up to ``k`` best pages per host: ``host_id, pos, node_id, rank``."""
     pages = web_nodes.select(F.col("node_id").alias("id"), "host_id").join(ranks, "id")
-    best = top_k_per_group(pages, ["host_id"], k, [F.col("rank").desc(), F.col("id").asc()])
+    best = top_k_per_group(pages, ["host_id"], k, best_rank_first())
     return best.select(
         "host_id", F.col("pos").cast("int").alias("pos"), F.col("id").alias("node_id"), "rank"
     )

@@ -12,9 +12,10 @@ Estimates sum to 1.
 Every walk runs until it ends; nothing is truncated. Choosing an out-edge
 is an equi-join on a unique edge position: edges are numbered in source
 order, so the edges of a source are the positions ``first .. first +
-outdeg - 1`` and a walker draws one of them. Joins on unique keys carry no
-key skew on the table side; a vertex holding many walkers is a skewed key
-on the walker side only, which adaptive execution splits.
+outdeg - 1`` and a walker draws one of them. Each edge row also holds the
+positions of its target's own edges. Walkers are therefore counted per edge
+they came by and never gathered per vertex, so a hub's walkers stay spread
+over as many rows as links lead to it.
 """
 
 from __future__ import annotations
@@ -61,62 +62,35 @@ def monte_carlo_pagerank(
     positioned = with_row_position(
         e.join(src_idx, "src").join(dst_idx, "dst").select("s", "t"), [F.col("s")], "epos"
     )
-    work = new_job_folder(spark, "random-walks")
-    by_pos = write_bucketed(positioned.select("epos", "t"), f"{work}/edges", ["epos"], P, "walk_edges")
     spans = positioned.groupBy("s").agg(
         F.min("epos").alias("first"), F.count(F.lit(1)).alias("outdeg")
     )
-    nodes = write_bucketed(
-        index.select(F.col("vidx").alias("s")).join(spans, "s", "left").select(
-            "s", F.coalesce("first", F.lit(0)).alias("first"),
-            F.coalesce("outdeg", F.lit(0)).alias("outdeg"),
-        ),
-        f"{work}/nodes",
-        ["s"],
-        P,
-        "walk_nodes",
-    )
+    work = new_job_folder(spark, "random-walks")
+    index.select(F.col("vidx").alias("at")).join(spans.withColumnRenamed("s", "at"), "at", "left").select(
+        "at", F.coalesce("first", F.lit(0)).alias("first"), F.coalesce("outdeg", F.lit(0)).alias("outdeg")
+    ).write.parquet(f"{work}/nodes")
+    # A walker arrives by an edge, or by a jump, which has a negative place.
+    targets = spark.read.parquet(f"{work}/nodes")
+    arrivals = positioned.select(F.col("epos").alias("place"), F.col("t").alias("at")).join(targets, "at")
+    arrivals = arrivals.unionByName(targets.withColumn("place", -1 - F.col("at")))
+    arrivals = write_bucketed(arrivals, f"{work}/arrivals", ["place"], P, "walk_arrivals")
 
-    walkers = _store(
-        nodes.select(
-            F.col("s").alias("at"),
-            F.explode(F.sequence(F.lit(1), F.lit(int(walks_per_vertex)))).alias("_w"),
-        ).select("at")
-    )
-    # Every stored walker position is one visit.
-    visits = [walkers]
-    remaining = walkers.count()
+    # Every stored walker is one visit.
+    walkers = _store(targets.withColumn("walkers", F.lit(int(walks_per_vertex))))
+    visits = walkers.select("at", "walkers")
     step = 0
-    while remaining > 0:
+    while not walkers.isEmpty():
         step += 1
+        single = F.explode(F.sequence(F.lit(1), F.col("walkers").cast("int")))
+        # Separate seeds: whether a walk goes on says nothing about where to.
+        going = walkers.select("first", "outdeg", single).where(F.rand(seed * 7_919 + step + 500_009) < F.lit(d))
         draw = F.rand(seed * 1_000_003 + step)
-        # One projection draws every random choice once per walker; walkers
-        # that jump get a distinct negative key so they spread over tasks
-        # and match no edge.
-        moving = (
-            walkers.where(F.rand(seed * 7_919 + step + 500_009) < F.lit(d))
-            .join(nodes, walkers.at == nodes.s)
-            .select("outdeg", "first", draw.alias("u"))
-            .select(
-                F.when(
-                    F.col("outdeg") > 0,
-                    (F.col("first") + F.floor(F.col("u") * F.col("outdeg"))).cast("bigint"),
-                )
-                .otherwise(-1 - F.floor(F.col("u") * F.lit(1 << 30)).cast("bigint"))
-                .alias("epos"),
-                F.when(F.col("outdeg") == 0, F.floor(F.col("u") * F.lit(n)).cast("bigint")).alias("jump"),
-            )
-        )
-        walkers = _store(
-            moving.join(by_pos, "epos", "left").select(F.coalesce("t", "jump").alias("at"))
-        )
-        remaining = walkers.count()
-        visits.append(walkers)
+        place = F.when(F.col("outdeg") > 0, F.col("first")).otherwise(-n) + F.floor(draw * F.when(F.col("outdeg") > 0, F.col("outdeg")).otherwise(n))
+        counted = going.select(place.cast("bigint").alias("place")).groupBy("place").agg(F.count(F.lit(1)).alias("walkers"))
+        walkers = _store(counted.join(arrivals, "place").select("at", "first", "outdeg", "walkers"))
+        visits = visits.unionByName(walkers.select("at", "walkers"))
 
-    counted = visits[0]
-    for v in visits[1:]:
-        counted = counted.unionByName(v)
-    per_vertex = counted.groupBy("at").agg(F.count(F.lit(1)).alias("visits"))
+    per_vertex = visits.groupBy("at").agg(F.sum("walkers").alias("visits"))
     total = per_vertex.agg(F.sum("visits").alias("total"))
     return (
         index.join(per_vertex, index.vidx == per_vertex.at, "left")

@@ -83,6 +83,16 @@ def sort_by_text_key(state: DataFrame, key: str = "id") -> DataFrame:
     return with_row_position(state, [F.col(key).cast("string")], "pos")
 
 
+def best_rank_first(digits: int = 12) -> list[Column]:
+    """Order of ``id, rank`` rows: highest rank first, ties by ``id``.
+
+    Ranks tie when they agree in their first ``digits`` significant digits,
+    so the order in which a sum was taken does not swap equal pages.
+    """
+    scale = F.pow(F.lit(10.0), digits - 1 - F.floor(F.log10("rank")))
+    return [F.coalesce(F.rint(F.col("rank") * scale) / scale, F.lit(0.0)).desc(), F.col("id").asc()]
+
+
 def top_k(df: DataFrame, k: int, order: Sequence[Column], name: str = "pos") -> DataFrame:
     """The first ``k`` rows in an order, numbered from 1.
 

@@ -128,27 +128,21 @@ class VersionedTable:
 def merge_link_changes_job(
     table: VersionedTable, link_changes: DataFrame, base: DataFrame | None = None
 ) -> tuple[DataFrame, int]:
-    """Merge the change feed into the edge table ``src_id, dst_id, source``.
+    """Merge the change feed into the edge table and return its present pairs
+    (``src_id, dst_id, source``) and the number of ignored change records.
 
-    ``base`` seeds an empty table. Returns the new version and the number of
-    change records that were ignored. Merging the same feed again gives the
-    same table.
+    The table keeps the winning change of every pair, removed pairs included,
+    so feeds may be merged in any order and any number of times. ``base``
+    seeds an empty table; any change outranks it.
     """
     current = table.current()
     if current is None:
         if base is None:
             raise ValueError("the edge table is empty and no base was given")
-        current = table.commit(base.select("src_id", "dst_id", F.lit("base").alias("source")))
-    merged = changes.upsert_link_changes(current.select("src_id", "dst_id"), link_changes)
-    touched_before = current.where(F.col("source") == "change").select(
-        "src_id", "dst_id", F.lit(True).alias("was_change")
-    )
-    merged = merged.join(touched_before, ["src_id", "dst_id"], "left").select(
-        "src_id",
-        "dst_id",
-        F.when(F.col("was_change"), F.lit("change")).otherwise(F.col("source")).alias("source"),
-    )
-    return table.commit(merged), changes.ignored_change_count(link_changes)
+        current = base.select("src_id", "dst_id", *(F.lit(v).cast(t).alias(c) for c, t, v in (("present", "boolean", True), ("last_change_id", "bigint", None), ("last_event_time", "timestamp", None))))
+    merged = table.commit(changes.merge_winners(current, changes.latest_changes(quality.valid_changes(link_changes))))
+    source = F.when(F.col("last_change_id").isNull(), "base").otherwise("change")
+    return merged.where("present").select("src_id", "dst_id", source.alias("source")), changes.ignored_change_count(link_changes)
 
 
 def upsert_link_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from linkrank.operators.ordering import next_in_group, top_k_per_group, with_row_position
+from linkrank.operators.ordering import best_rank_first, next_in_group, top_k, top_k_per_group, with_row_position
 
 
 def test_next_in_group_equals_window_lead(spark):
@@ -35,3 +35,9 @@ def test_top_k_per_group(spark):
     )
     got = {(r.g, r.pos): r.id for r in top_k_per_group(df, ["g"], 2, [F.col("rank").desc(), F.col("id")]).collect()}
     assert got == {(1, 1): 11, (1, 2): 12, (2, 1): 20}
+
+
+def test_nearly_equal_ranks_are_tied(spark):
+    rows = [(3, 0.1 + 0.2), (2, 0.3), (1, 0.2999), (5, 0.0), (4, 0.0), (6, 3e-17)]
+    ranks = spark.createDataFrame(rows, "id long, rank double")
+    assert [r.id for r in top_k(ranks, 6, best_rank_first()).orderBy("pos").collect()] == [2, 3, 1, 6, 4, 5]

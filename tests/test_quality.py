@@ -2,6 +2,7 @@ import datetime
 
 from linkrank.functions.urls import canonical_url, resolve_href
 from linkrank.operators import changes, quality
+from linkrank.plans.crawl_queries import VersionedTable, merge_link_changes_job
 
 T0 = datetime.datetime(2026, 3, 1, 10, 0, 0)
 
@@ -95,6 +96,19 @@ def test_merge_latest_valid_change_wins(spark):
     assert again == set(got)
 
 
+def test_feeds_merge_in_any_order(spark, scratch):
+    h = datetime.timedelta(hours=1)
+    older = _changes(spark, [(1, 1, 2, "remove", T0, T0), (2, 8, 9, "remove", T0, T0), (3, 1, 3, "add", T0, T0)])
+    newer = _changes(spark, [(4, 1, 2, "add", T0 + h, T0 + h), (5, 1, 3, "remove", T0 + h, T0 + h)])
+    base = spark.createDataFrame([(1, 2), (8, 9), (7, 7)], "src_id long, dst_id long")
+    for name, feeds in (("a", (older, newer)), ("b", (newer, older, newer))):
+        table = VersionedTable(spark, f"{scratch}/{name}")
+        for feed in feeds:
+            merged, ignored = merge_link_changes_job(table, feed, base)
+        assert ignored == 0
+        assert {tuple(r) for r in merged.collect()} == {(1, 2, "change"), (7, 7, "base")}
+
+
 def test_crawl_summaries(spark):
     d = datetime.timedelta
     links = spark.createDataFrame(

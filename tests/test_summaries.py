@@ -42,3 +42,13 @@ def test_monte_carlo_close_to_exact(spark):
     assert math.isclose(sum(est.values()), 1.0, rel_tol=1e-9)
     for v, rank in exact.items():
         assert abs(est[v] - rank) <= 0.1 * rank
+
+
+def test_monte_carlo_with_a_hub(spark):
+    # A page that a tenth of all links point to; the rest form a ring with chords.
+    links = [(i, (i + k) % 90 + 1) for i in range(1, 91) for k in (1, 7, 11, 13, 17, 19, 23, 29, 31)]
+    edges = spark.createDataFrame(links + [(i, 100) for i in range(1, 91)], "src long, dst long")
+    exact = {r.id: r.rank for r in pagerank(edges, iterations=20, damping=0.5).collect()}
+    for seed in (0, 1, 2):
+        est = {r.id: r.rank for r in monte_carlo_pagerank(edges, walks_per_vertex=100, damping=0.5, seed=seed).collect()}
+        assert abs(est[100] - exact[100]) <= 0.1 * exact[100]
