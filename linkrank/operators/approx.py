@@ -23,6 +23,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.sources.paths import checkpoint_root
+
 # The per-task functions below travel with the task, so executors need
 # only numpy and pandas, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -62,33 +64,39 @@ def _reduce_counters(keys: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.n
 def _summarize(batches: Iterator[pd.DataFrame], column: str, k: int) -> Iterator[pd.DataFrame]:
     keys = np.empty(0, dtype=np.int64)
     counts = np.empty(0, dtype=np.int64)
+    seen = 0
     for batch in batches:
         values = batch[column].dropna().to_numpy(dtype=np.int64)
         if len(values) == 0:
             continue
+        seen += len(values)
         bkeys, bcounts = np.unique(values, return_counts=True)
         merged = pd.Series(
             np.concatenate([counts, bcounts]), index=np.concatenate([keys, bkeys])
         ).groupby(level=0).sum()
         keys, counts = _reduce_counters(merged.index.to_numpy(), merged.to_numpy(), k)
     yield pd.DataFrame({"key": keys, "count": counts})
+    yield pd.DataFrame({"key": pd.array([None], dtype="Int64"), "count": [seen]})
 
 
 def heavy_hitters(df: DataFrame, column: str, support: float, k: int) -> DataFrame:
     """Keys whose count may reach ``support * E`` with their estimates:
     ``key, count`` (estimates never above the truth, at most ``E/(k+1)``
-    below it), from one pass with ``k`` counters per task."""
+    below it), from one pass with ``k`` counters per task. The summaries,
+    which also count all rows under a null key, are checkpointed."""
     summaries = df.select(column).mapInPandas(
         lambda it: _summarize(it, column, k), "key long, count long"
     )
-    merged = summaries.groupBy("key").agg(F.sum("count").alias("count"))
+    checkpoint_root(df.sparkSession)
+    summary = summaries.groupBy("key").agg(F.sum("count").alias("count")).checkpoint()
+    merged = summary.where("key is not null")
     # The (k+1)-th largest merged counter is subtracted from all of them; a
     # take-ordered plan finds it with each task keeping only its best k+1.
     best = merged.orderBy(F.col("count").desc(), F.col("key")).limit(k + 1)
     cut = best.agg(
         F.when(F.count(F.lit(1)) > k, F.min("count")).otherwise(F.lit(0)).cast("bigint").alias("_cut")
     )
-    total = df.where(F.col(column).isNotNull()).agg(F.count(F.lit(1)).alias("_e"))
+    total = summary.where("key is null").agg(F.sum("count").alias("_e"))
     return (
         merged.crossJoin(F.broadcast(cut))
         .crossJoin(F.broadcast(total))

@@ -182,6 +182,7 @@ def rank_rounds(
     keys: Sequence[str] = (),
     store: Store = checkpoint_store,
     first_round: int = 1,
+    spread_dangling: bool = True,
 ) -> Iterator[tuple[int, DataFrame]]:
     """Run rank rounds, yielding ``(round, state)`` after each one.
 
@@ -190,7 +191,8 @@ def rank_rounds(
     distribution; ``keys`` then run one ranking per key group in the same
     job. ``start`` (``keys..., id, rank``) is the vector before
     ``first_round``; missing vertices start at 0.0. Without it ranks start at
-    ``1/N``, or at ``p`` when a teleport distribution is given.
+    ``1/N``, or at ``p`` when a teleport distribution is given. Without
+    ``spread_dangling`` the rank of dangling vertices leaves the vector.
     """
     d = check_damping(damping)
     iterations = check_rounds(iterations)
@@ -224,18 +226,13 @@ def rank_rounds(
             .agg(F.sum("share").alias("inflow"))
             .withColumnRenamed("dst", "id")
         )
-        mass = (
-            state.where(F.col("outdeg") == 0)
-            .groupBy(*keys)
-            .agg(F.sum("rank").alias("mass"))
-        )
         updated = frame.join(inflow, [*keys, "id"], "left")
-        if keys:
-            updated = updated.join(mass, keys, "left")
-        else:
-            updated = updated.crossJoin(F.broadcast(mass))
         inflow_c = F.coalesce("inflow", F.lit(0.0))
-        mass_c = F.coalesce("mass", F.lit(0.0))
+        mass_c = F.lit(0.0)
+        if spread_dangling:
+            mass = state.where(F.col("outdeg") == 0).groupBy(*keys).agg(F.sum("rank").alias("mass"))
+            updated = _with_totals(updated, mass, keys)
+            mass_c = F.coalesce("mass", F.lit(0.0))
         if teleport is None:
             rank: Column = F.lit(tele / n) + F.lit(d) * (inflow_c + mass_c / F.lit(float(n)))
         else:
@@ -244,6 +241,11 @@ def rank_rounds(
         yield round_no, state
 
 
+def _with_totals(df: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add one row of totals per key group (one row in all without keys)."""
+    return df.join(totals, list(keys), "left") if keys else df.crossJoin(F.broadcast(totals))
+
+
 def final_ranks(rounds: Iterator[tuple[int, DataFrame]], graph: RankGraph, keys=()) -> DataFrame:
     """Drain a round iterator and return ``keys..., id, rank`` of the last state."""
     state = None
@@ -338,7 +340,11 @@ def rank_to_fixed_point(
 ) -> tuple[DataFrame, int]:
     """Iterate until every rank is within ``tolerance`` (relative) of the fixed point.
 
-    The error shrinks by the factor ``d`` per round, so once that rate
+    Dangling rank is spread like the teleport, so it only scales the fixed
+    point. The rounds therefore leave it out, which converges faster, and the
+    result is scaled to sum 1 (per key group) at the end.
+
+    The error shrinks at least by the factor ``d`` per round, so once that rate
     dominates, the distance to the fixed point is ``d / (1 - d)`` times the
     last change; iteration stops when that estimate, with a margin of 3,
     falls below the tolerance. The check (one small join of two stored
@@ -355,7 +361,9 @@ def rank_to_fixed_point(
         raise ValueError("a fixed point needs damping below 1")
     stop_at = tolerance * (1.0 - d) / max(d, 1e-12) / 3.0
     # No uniform rank falls below its teleport share.
-    floor = (1.0 - d) / max(1, graph.vertex_count) if teleport is None else 1e-15 / tolerance
+    floor = (1.0 - d) / max(1, graph.vertex_count) if teleport is None else 1e-15 * (1.0 - d) / tolerance
+    if start is not None:
+        start = _without_dangling_share(graph, start, d, keys)
     change = math.inf
     previous = None
     rounds = 0
@@ -363,7 +371,8 @@ def rank_to_fixed_point(
     next_check = min_rounds + 1
     last_check: tuple[int, float] | None = None
     for rounds, state in rank_rounds(
-        graph, max_rounds, damping=d, start=start, teleport=teleport, keys=keys, store=store
+        graph, max_rounds, damping=d, start=start, teleport=teleport, keys=keys, store=store,
+        spread_dangling=False,
     ):
         if previous is not None and (rounds >= next_check or rounds == max_rounds):
             change = max_relative_change(previous, state, keys, floor)
@@ -383,4 +392,19 @@ def rank_to_fixed_point(
         previous = state
     if state is None:
         return uniform_vector(graph), 0
-    return state.select(*keys, "id", "rank"), rounds
+    total = state.groupBy(*keys).agg(F.sum("rank").alias("total"))
+    scaled = _with_totals(state, total, keys).select(*keys, "id", (F.col("rank") / F.col("total")).alias("rank"))
+    return scaled, rounds
+
+
+def _without_dangling_share(
+    graph: RankGraph, start: DataFrame, damping: float, keys: Sequence[str]
+) -> DataFrame:
+    """Scale ranks to the size they have when dangling rank is not spread."""
+    known = start.join(graph.nodes.select("id", "outdeg"), "id")
+    dangling = F.sum(F.when(F.col("outdeg") == 0, F.col("rank")).otherwise(0.0))
+    size = (1.0 - damping) * F.sum("rank") + damping * dangling
+    factor = known.groupBy(*keys).agg(F.try_divide(F.lit(1.0 - damping), size).alias("factor"))
+    return _with_totals(start, factor, keys).select(
+        *keys, "id", (F.col("rank") * F.col("factor")).alias("rank")
+    )

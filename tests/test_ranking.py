@@ -159,6 +159,36 @@ def test_fixed_point_and_seeded(spark):
     assert math.isclose(sum(got.values()), 1.0, rel_tol=1e-7)
 
 
+def test_fixed_point_reached_at_once_from_itself(spark):
+    edges = [(1, 2), (2, 3), (3, 1), (3, 4), (5, 1), (6, 6), (1, 7), (1, 8)]  # 4, 7 and 8 dangle
+    graph = build_rank_graph(spark.createDataFrame(edges, "src long, dst long"))
+    want = brute_force(edges, [], 400)
+    start = spark.createDataFrame([(v, float(r)) for v, r in want.items()], "id long, rank double")
+    ranks, rounds = rank_to_fixed_point(graph, start=start, min_rounds=1)
+    assert rounds == 2
+    for r in ranks.collect():
+        assert math.isclose(r.rank, want[r.id], rel_tol=1e-9)
+
+
+def test_keyed_fixed_points_sum_to_one_each(spark):
+    edges = [(1, 2), (2, 3), (3, 1), (3, 4), (5, 1)]
+    graph = build_rank_graph(spark.createDataFrame(edges, "src long, dst long"))
+    seeds = spark.createDataFrame([("a", 1, 1.0), ("b", 4, 0.5), ("b", 5, 0.5)], "topic string, id long, p double")
+    ranks, _ = rank_to_fixed_point(graph, teleport=seeds, keys=["topic"], tolerance=1e-7)
+    got = {(r.topic, r.id): r.rank for r in ranks.collect()}
+    # The same recurrence in plain Python, with dangling rank spread over the seeds.
+    for topic, p in (("a", {1: 1.0}), ("b", {4: 0.5, 5: 0.5})):
+        rank = {v: p.get(v, 0.0) for v in range(1, 6)}
+        for _ in range(300):
+            jump = 0.15 + 0.85 * rank[4]
+            new = {v: jump * p.get(v, 0.0) for v in rank}
+            for src, dst in edges:
+                new[dst] += 0.85 * rank[src] / sum(s == src for s, _ in edges)
+            rank = new
+        for v in rank:
+            assert math.isclose(got[topic, v], rank[v], rel_tol=1e-7, abs_tol=1e-14)
+
+
 def test_round_plan_does_not_shuffle_edges(spark):
     df = spark.range(0, 2000).select((F.col("id") % 97).alias("src"), (F.col("id") % 13).alias("dst"))
     # As many buckets as shuffle partitions: the layout of a large graph.
