@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from llm.words import ASCII_GAPS, lower_table, piece_hashes, text_chunks, word_bounds
+from llm.words import ASCII_GAPS, lower_table, piece_hashes, spread, text_chunks, word_bounds
 
 # Bounds of what is learnt from labelled rows: examples per class, and terms.
 EXAMPLES_PER_CLASS = 4000
@@ -90,14 +90,14 @@ class ToxicityModel:
         while done < len(order):
             if len(cosines) >= NEAREST and bound[order[done]] < cosines[NEAREST - 1] - 1e-9:
                 break
-            scores = np.zeros((min(step, len(order) - done), BLOCK_EXAMPLES))
-            for k, block in enumerate(order[done : done + step]):
-                begin, end = self.places[terms, block], self.places[terms, block + 1]
-                for t in np.flatnonzero(end > begin):
-                    part = slice(begin[t], end[t])
-                    scores[k, self.postings[part] - block * BLOCK_EXAMPLES] += weights[t] * self.values[part]
-            examples = (order[done : done + step, None] * BLOCK_EXAMPLES + np.arange(BLOCK_EXAMPLES)).reshape(-1)
-            scores = scores.reshape(-1)
+            blocks = order[done : done + step]
+            begin = self.places[terms[:, None], blocks]
+            lengths = self.places[terms[:, None], blocks + 1] - begin
+            part = spread(begin.reshape(-1), lengths.reshape(-1))
+            slots = np.repeat(np.tile(np.arange(len(blocks)), len(terms)), lengths.reshape(-1))
+            gains = np.repeat(weights, lengths.sum(axis=1)) * self.values[part]
+            scores = np.bincount(slots * BLOCK_EXAMPLES + self.postings[part] % BLOCK_EXAMPLES, gains, len(blocks) * BLOCK_EXAMPLES)
+            examples = (blocks[:, None] * BLOCK_EXAMPLES + np.arange(BLOCK_EXAMPLES)).reshape(-1)
             some = (scores > 0) & (examples != leave_out)
             found, cosines = np.concatenate([found, examples[some]]), np.concatenate([cosines, scores[some]])
             best = np.lexsort((found, -cosines.round(9)))[:NEAREST]
