@@ -210,3 +210,18 @@ def test_licence_notices(spark, docs, empty):
     assert found == {1: "MIT", 2: None, 3: None, 4: None, 5: "CC-BY-NC-4.0"}
     assert scan_licences(docs, notice_templates(spark)).where("licence is not null").count() == 0
     assert scan_licences(empty, notice_templates(spark)).count() == 0
+
+
+def test_whole_licence_texts_and_headers(spark):
+    templates = notice_templates(spark)
+    whole = {r.licence: r.template for r in templates.collect() if len(r.template) > 600 and "\n" in r.template}
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "AGPL-3.0", "MPL-2.0"} <= set(whole)
+    # Made-up prose around the licence texts, so that they are only a part of each document.
+    prose = " ".join(WORDS * 8)
+    texts = [(name, f"{prose}\n\nCopyright (c) 2020 Ban El\n\n{text}\n{prose}") for name, text in whole.items()]
+    header = "{2} This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU {0} Public License as published by\n * the Free Software Foundation; either version {1} of the License, or\n * (at your option) any later version.\n{2}"
+    texts += [(name, header.format(*form, prose)) for name, form in {"GPL-2.0": ("General", "2"), "GPL-3.0": ("General", "3"), "LGPL-2.1": ("Lesser General", "2.1"), "AGPL-3.0": ("Affero General", "3")}.items()]
+    texts.append(("MPL-2.0", f"{prose} This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy of the MPL was not distributed with this\n// file, You can obtain one at https://mozilla.org/MPL/2.0/.\n{prose}"))
+    table = spark.createDataFrame(texts, "doc_id string, text string")
+    wrong = [(r.doc_id, r.licence, r.licences) for r in scan_licences(table, templates).collect() if r.doc_id != r.licence or r.licences != [r.licence]]
+    assert not wrong
