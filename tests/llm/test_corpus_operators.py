@@ -191,6 +191,18 @@ def test_shards_are_even_and_gapless(spark, docs, rows, empty):
     assert shard_texts(empty).count() == 0
 
 
+def test_shards_keep_copies_together(spark):
+    # Copies of "a" fill 60% of a shard, those of "b" 30%; those of "c" fit into none.
+    copies = {"a": 600, "b": 300, "c": 1300}
+    rows = [(name * 99,) for name, n in copies.items() for _ in range(n)] + [(f"{i:099d}",) for i in range(1800)]
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string")
+    sharded = shard_texts(table, shards=4).join(table, "doc_id").toPandas()
+    spread = sharded.groupby("text")["shard"].nunique()
+    assert (spread["a" * 99], spread["b" * 99], spread["c" * 99]) == (1, 1, 4)
+    sizes = sharded.groupby("shard")["size"].sum()
+    assert sizes.max() < 1.01 * sizes.min()
+
+
 def test_mix_meets_budgets(spark, empty):
     rows = [(i, "a" if i % 3 else "b", "big" if i % 4 else "small", 1 + i % 7) for i in range(4000)]
     table = spark.createDataFrame([*rows, (5000, None, None, None)], "doc_id long, lang string, source string, size long")
