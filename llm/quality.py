@@ -1,27 +1,33 @@
 """Text quality by co-training two views of a document.
 
-One classifier sees only the text, the other only the metadata. Over several
-rounds each labels the unlabelled rows it is surest of, and these join the
-other's training set. Both are then calibrated on labelled rows that neither
-was trained on, and their log odds are averaged into one score.
+One classifier sees only the text, the other only the metadata. In each of
+several rounds both score all unlabelled rows, and the rows that one is surest
+of join the other's training set. Both are then calibrated on labelled rows
+that neither was trained on, and their log odds are averaged into one score.
+
+The scores of a round are computed where the rows are. Only a sample of the
+surest rows, of bounded size, goes to the classifiers' training.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from llm.words import ASCII_GAPS, lower_table, piece_hashes, text_chunks, word_bounds
 
-# Bounds of the labelled and unlabelled samples that are learnt from.
+# Bounds of what is learnt from: labelled rows, and about so many rows a round that one classifier labels for the other.
 LABELLED_ROWS = 8000
-POOL_ROWS = 8000
+GUESSED_ROWS = 500
 ROUNDS = 4
+# The part of the unlabelled rows that a classifier is surest of, in each round.
+SUREST_PART = 1 / 16
 WORD_BINS = 512
 META_BINS = 64
 
@@ -95,66 +101,99 @@ class LinearView:
         return np.clip(self.slope * self.raw(x) + self.shift, -8, 8)
 
 
-def co_train(views: Sequence[np.ndarray], labels: np.ndarray, rounds: int = ROUNDS) -> list[LinearView]:
-    """Train one classifier per view; ``labels`` is 0, 1 or -1 where unknown."""
-    labelled = np.flatnonzero(labels >= 0)
-    held, taught = labelled[::5], np.setdiff1d(labelled, labelled[::5])
-    own = [labels.copy() for _ in views]
-    for target in own:
-        target[held] = -1
+# For each view the keys, features and labels of rows.
+Guesses = list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+def co_train(views: Sequence[np.ndarray], labels: np.ndarray, surest: Callable[[list[LinearView], float], Guesses], rounds: int = ROUNDS) -> list[LinearView]:
+    """Train one classifier per view on rows labelled 0 or 1.
+
+    ``surest(models, share)`` gives for each view unlabelled rows that the
+    other view's classifier is surest of, ``share`` of them good. A row that
+    is given again takes its new label.
+    """
+    held = np.arange(len(labels)) % 5 == 0
     models = [LinearView(x.shape[1]) for x in views]
-    free = np.flatnonzero(labels < 0)
-    share = float((labels[taught] == 1).mean()) if len(taught) else 0.5
+    share = float(labels[~held].mean())
+    guesses: Guesses = [(labels[:0], x[:0], labels[:0]) for x in views]
     for turn in range(rounds + 1):
-        for model, x, target in zip(models, views, own, strict=True):
-            model.fit(x[target >= 0], target[target >= 0])
-        if turn == rounds or not len(free):
-            break
-        take = max(1, len(free) // (4 * rounds))
-        for k, (model, x) in enumerate(zip(models, views, strict=True)):
-            sure = free[np.argsort(model.raw(x[free]), kind="stable")]
-            bad, good = sure[: max(1, round(take * (1 - share)))], sure[-max(1, round(take * share)) :]
-            for other, target in enumerate(own):
-                if other != k:
-                    target[bad], target[good] = 0, 1
+        for model, x, (_, more, guessed) in zip(models, views, guesses, strict=True):
+            model.fit(np.vstack([x[~held], more]), np.r_[labels[~held], guessed])
+        if turn < rounds:
+            for k, newer in enumerate(surest(models, share)):
+                both = [np.concatenate(pair) for pair in zip(newer, guesses[k], strict=True)]
+                once = np.unique(both[0], return_index=True)[1]
+                guesses[k] = both[0][once], both[1][once], both[2][once]
     for model, x in zip(models, views, strict=True):
         if len(np.unique(labels[held])) == 2:
             model.calibrate(x[held], labels[held])
     return models
 
 
+def _unpacked(column: Sequence[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(column), dtype=np.float16).reshape(len(column), -1).astype(np.float32)
+
+
+def _surest_rows(pool: DataFrame, meta: Sequence[str], models: list[LinearView], share: float) -> Guesses:
+    """Score all of ``pool`` and sample the rows that each classifier is surest of, for the other one."""
+
+    def raw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                scores = models[0].raw(_unpacked(batch.column("x").to_pylist())), models[1].raw(metadata_features(batch.select(meta).to_pandas()))
+                yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(s, pa.float64()) for s in scores)], names=[*batch.schema.names, "raw0", "raw1"])
+
+    scored = pool.mapInArrow(raw, T.StructType([*pool.schema.fields, *T.StructType.fromDDL("raw0 double, raw1 double").fields]))
+    edges = scored.agg(*(F.percentile_approx(f"raw{k}", [SUREST_PART * (1 - share), 1 - SUREST_PART * share]) for k in (0, 1))).first()
+    if edges[0] is None:
+        return [(np.zeros(0, int), np.zeros((0, len(m.weights) - 1)), np.zeros(0, int)) for m in models]
+    # Rows between the edges, and all rows if the scores are equal, have no label.
+    for k, (low, high) in enumerate(edges):
+        score = F.col(f"raw{k}")
+        scored = scored.withColumn(f"label{k}", F.when((score <= low) & (score < high), 0).when((score >= high) & (score > low), 1))
+    counts = scored.agg(F.count("label0"), F.count("label1")).first()
+    chance = F.pmod("place", F.lit(1 << 20)) / (1 << 20)
+    for k, n in enumerate(counts):
+        scored = scored.withColumn(f"label{k}", F.when(chance < GUESSED_ROWS / max(1, n), F.col(f"label{k}")))
+    rows = scored.where("label0 is not null or label1 is not null").drop("raw0", "raw1").toPandas().sort_values("place", kind="stable")
+    first, second = (rows[rows[f"label{k}"].notna()] for k in (0, 1))
+    text = _unpacked(second["x"].tolist()) if len(second) else np.zeros((0, len(models[0].weights) - 1))
+    metadata = metadata_features(first[list(meta)]) if len(first) else np.zeros((0, len(models[1].weights) - 1))
+    return [(second["place"].to_numpy(), text, second["label1"].to_numpy(dtype=int)), (first["place"].to_numpy(), metadata, first["label0"].to_numpy(dtype=int))]
+
+
 def score_quality(texts: DataFrame, labels: DataFrame, metadata: Sequence[str], id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality", learn_from: Column | None = None) -> DataFrame:
     """Add ``quality_score`` (0 to 1), ``text_score`` and ``metadata_score`` to every row.
 
     ``labels`` holds ids and 0 or 1; other values are ignored. At most
-    ``LABELLED_ROWS`` labelled and ``POOL_ROWS`` other rows are learnt from,
-    chosen by a hash of the id; ``learn_from`` may narrow the labelled ones.
+    ``LABELLED_ROWS`` labelled rows are learnt from, chosen by a hash of the
+    id; ``learn_from`` may narrow them. In each round all rows without a label
+    are scored, and about ``GUESSED_ROWS`` of the surest are learnt from,
+    sampled by a hash. If
+    every row has a label, the classifiers learn from labels only.
     All rows are scored, on whole texts. Null and empty texts have no words,
     and a null in ``metadata`` is a value of its own. With fewer than two
     classes among the labels every score is 0.5.
     """
     source = texts.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), *(F.col(c).alias(f"m{i}") for i, c in enumerate(metadata)))
     meta = [f"m{i}" for i in range(len(metadata))]
-    known = labels.where(F.lit(True) if learn_from is None else learn_from).select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
-    order = F.xxhash64("id"), F.col("id")
-    known = known.where("label in (0, 1) and id is not null").dropDuplicates(["id"]).orderBy(*order).limit(LABELLED_ROWS)
-    pool = source.select("id").orderBy(*order).limit(POOL_ROWS).join(labels.select(F.col(id_column).alias("id")), "id", "left_anti").withColumn("label", F.lit(-1))
-    chosen = known.unionByName(pool).dropDuplicates(["id"])
+    known = labels.withColumn("_learn", F.lit(True) if learn_from is None else learn_from).select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"), "_learn").where("label in (0, 1) and id is not null")
+    chosen = known.where("_learn").drop("_learn").dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(LABELLED_ROWS)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = text_features(batch.column("text")).astype(np.float32)
-            packed = pa.array([row.tobytes() for row in x], pa.binary())
-            yield pa.RecordBatch.from_arrays([packed, *(batch.column(c) for c in ("label", *meta))], names=["x", "label", *meta])
-
-    sample = source.join(F.broadcast(chosen), "id").orderBy("id")
-    columns = ", ".join(f"{c} {source.schema[c].dataType.simpleString()}" for c in meta)
-    rows = sample.mapInArrow(features, f"x binary, label int{', ' + columns if columns else ''}").toPandas()
-    learnt = rows["label"].to_numpy() if len(rows) else np.zeros(0, int)
+            packed = pa.array([row.tobytes() for row in text_features(batch.column("text")).astype(np.float16)], pa.binary())
+            yield pa.RecordBatch.from_arrays([packed if name == "text" else batch.column(name) for name in batch.schema.names], names=["x" if name == "text" else name for name in batch.schema.names])
+
+    def featured(rows: DataFrame) -> DataFrame:
+        return rows.mapInArrow(features, T.StructType([T.StructField("x", T.BinaryType()) if f.name == "text" else f for f in rows.schema]))
+
+    rows = featured(source.join(F.broadcast(chosen), "id").orderBy("id")).toPandas()
+    learnt = rows["label"].to_numpy()
     models = None
-    if len(set(learnt) - {-1}) == 2:
-        text = np.frombuffer(b"".join(rows["x"]), dtype=np.float32).reshape(len(rows), -1)
-        models = co_train([text, metadata_features(rows[meta])], learnt)
+    if len(set(learnt)) == 2:
+        pool = featured(source).join(known.select("id"), "id", "left_anti").select(F.xxhash64("id", "x").alias("place"), "x", *meta).checkpoint()
+        models = co_train([_unpacked(rows["x"].tolist()), metadata_features(rows[meta])], learnt, lambda *state: _surest_rows(pool, meta, *state))
 
     def scored(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
         for text, *columns in batches:

@@ -161,6 +161,18 @@ def test_toxicity_and_quality_on_held_out_rows(spark, empty):
     assert {r.toxicity for r in score_toxicity(table, none).collect()} == {0.0}
 
 
+def test_quality_learns_from_all_unlabelled_rows(spark):
+    # Made-up texts: only the metadata tells which of the words "zorgo" and "fnargle", absent from labelled texts, is good.
+    table = spark.range(9000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("good"))
+    labelled = table.orderBy(F.xxhash64("doc_id"), "doc_id").limit(8000)
+    table = table.join(labelled.select("doc_id", F.lit(True).alias("known")), "doc_id", "left")
+    word = F.when(F.col("known"), F.when(F.col("good") == 1, "ban").otherwise("cel")).otherwise(F.when(F.col("good") == 1, "zorgo").otherwise("fnarg"))
+    table = table.select("doc_id", "good", "known", F.concat_ws(" ", F.lit("diro"), word, F.lit("gost")).alias("text"), F.when(F.col("good") == 1, "x").otherwise("y").alias("kind"))
+    scored = score_quality(table, labelled.withColumnRenamed("good", "quality"), ["kind"]).where("known is null").toPandas()
+    assert len(scored) == 1000
+    assert scored[scored["good"] == 1]["text_score"].min() > 0.5 > scored[scored["good"] == 0]["text_score"].max()
+
+
 def test_nearest_vectors(spark):
     random_vectors = np.random.default_rng(5).normal(size=(1500, 8)).round(3)
     random_vectors[100:400] = random_vectors[100]
