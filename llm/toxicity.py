@@ -1,20 +1,23 @@
 """Toxicity scores from the nearest labelled examples.
 
-A text's terms are its words and their first four and six bytes. Terms that
-tell toxic from clean examples form the vocabulary; their TF-IDF weights use
-document counts of the whole corpus. A text's score comes from votes of its
+A text's terms are its words and their first four and six bytes. All terms of
+the examples form the vocabulary; their TF-IDF weights use document counts of
+the whole corpus. A text's score comes from votes of its
 nearest examples by cosine, weighted by closeness and calibrated on the
 examples themselves, each one left out of its own vote.
 
 The index is inverted: each term lists its examples in blocks with the
 block's largest weight. The sum of these bounds tells which blocks can hold
-a nearer example, and the others are skipped, so the search is exact.
+a nearer example, and the others are skipped, so the search is exact. The most
+frequent terms occur in nearly every block; their weights form a matrix, and
+many texts are multiplied with it at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -24,13 +27,13 @@ from pyspark.sql import functions as F
 
 from llm.words import ASCII_GAPS, lower_table, piece_hashes, spread, text_chunks, word_bounds
 
-# Bounds of what is learnt from labelled rows: examples per class, and terms.
+# Bound of what is learnt from labelled rows: examples per class.
 EXAMPLES_PER_CLASS = 4000
-VOCABULARY = 20_000
 NEAREST = 15
 BLOCK_EXAMPLES = 64
-# Least z-score between a term's document shares among toxic and clean examples.
-LEAST_Z = 6.0
+# So many of the most frequent terms are kept as a matrix, and so many texts are multiplied with it at a time.
+MATRIX_TERMS = 2048
+MATRIX_TEXTS = 256
 
 _LETTERS = lower_table(ASCII_GAPS)
 
@@ -52,17 +55,21 @@ def _terms(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 
 @dataclass
 class ToxicityModel:
-    """Everything that scoring needs; its size does not grow with the corpus."""
+    """Everything that scoring needs; its size grows with the examples, not with the corpus."""
 
     terms: np.ndarray  # sorted term hashes
     idf: np.ndarray
     labels: np.ndarray
     weights: np.ndarray  # what each example stands for in the labelled rows
     ids: list
-    postings: np.ndarray  # examples, by term
-    values: np.ndarray
-    places: np.ndarray  # [term, block]: where the block's postings begin
-    bounds: np.ndarray  # [term, block]: largest weight
+    matrix: np.ndarray | None = None  # [frequent term, example]
+    matrix_row: np.ndarray | None = None  # by term: its row in the matrix, or -1
+    postings: np.ndarray | None = None  # examples, by term
+    values: np.ndarray | None = None
+    cells: np.ndarray | None = None  # by term: where its blocks begin
+    blocks: np.ndarray | None = None  # the block of each cell
+    places: np.ndarray | None = None  # where each cell's postings begin
+    bounds: np.ndarray | None = None  # each cell's largest weight
     slope: float = 1.0
     shift: float = 0.0
     empty: float = 0.0
@@ -81,26 +88,47 @@ class ToxicityModel:
             for a, b in zip(cuts[:-1], cuts[1:], strict=True):
                 yield row + int(owners[a]), terms[a:b], weights[a:b] / np.linalg.norm(weights[a:b])
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, leave_out: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest examples and their cosines, nearest first, ties to the earlier example."""
-        bound = weights @ self.bounds[terms]
+    def neighbours(self, column: pa.Array, leave_out_own: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Row, nearest examples and their cosines of every text that has terms."""
+        vectors = self.vectors(column)
+        while some := list(islice(vectors, MATRIX_TEXTS)):
+            frequent = np.zeros((len(some), len(self.matrix)), dtype=np.float32)
+            for k, (_, terms, weights) in enumerate(some):
+                at = self.matrix_row[terms]
+                frequent[k, at[at >= 0]] = weights[at >= 0]
+            for (row, terms, weights), part in zip(some, frequent @ self.matrix, strict=True):
+                rare = self.matrix_row[terms] < 0
+                yield row, *self.nearest(part, terms[rare], weights[rare], row if leave_out_own else -1)
+
+    def nearest(self, scores: np.ndarray, terms: np.ndarray, weights: np.ndarray, leave_out: int = -1) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest examples and their cosines, nearest first, ties to the earlier example.
+
+        ``scores`` is the frequent terms' part of every example's cosine.
+        """
+        lengths = self.cells[terms + 1] - self.cells[terms]
+        cells, gains = spread(self.cells[terms], lengths), np.repeat(weights, lengths)
+        by_block = scores.reshape(-1, BLOCK_EXAMPLES)
+        bound = by_block.max(axis=1) + np.bincount(self.blocks[cells], gains * self.bounds[cells], len(by_block))
         order = np.argsort(-bound, kind="stable")
         order = order[bound[order] > 0]
-        found, cosines, done, step = np.zeros(0, np.int64), np.zeros(0), 0, 2
+        rank = np.full(len(by_block), len(by_block))
+        rank[order] = np.arange(len(order))
+        ranks = rank[self.blocks[cells]]
+        found, cosines, done, step = np.zeros(0, np.int64), np.zeros(0), 0, 8
         while done < len(order):
-            if len(cosines) >= NEAREST and bound[order[done]] < cosines[NEAREST - 1] - 1e-9:
+            if len(cosines) >= NEAREST and bound[order[done]] < cosines[NEAREST - 1] - 1e-5:
                 break
             blocks = order[done : done + step]
-            begin = self.places[terms[:, None], blocks]
-            lengths = self.places[terms[:, None], blocks + 1] - begin
-            part = spread(begin.reshape(-1), lengths.reshape(-1))
-            slots = np.repeat(np.tile(np.arange(len(blocks)), len(terms)), lengths.reshape(-1))
-            gains = np.repeat(weights, lengths.sum(axis=1)) * self.values[part]
-            scores = np.bincount(slots * BLOCK_EXAMPLES + self.postings[part] % BLOCK_EXAMPLES, gains, len(blocks) * BLOCK_EXAMPLES)
+            now = (ranks >= done) & (ranks < done + step)
+            begin = self.places[cells[now]]
+            size = self.places[cells[now] + 1] - begin
+            part = spread(begin, size)
+            slots = np.repeat(ranks[now] - done, size) * BLOCK_EXAMPLES + self.postings[part] % BLOCK_EXAMPLES
+            total = by_block[blocks].reshape(-1) + np.bincount(slots, np.repeat(gains[now], size) * self.values[part], len(blocks) * BLOCK_EXAMPLES)
             examples = (blocks[:, None] * BLOCK_EXAMPLES + np.arange(BLOCK_EXAMPLES)).reshape(-1)
-            some = (scores > 0) & (examples != leave_out)
-            found, cosines = np.concatenate([found, examples[some]]), np.concatenate([cosines, scores[some]])
-            best = np.lexsort((found, -cosines.round(9)))[:NEAREST]
+            some = (total > 0) & (examples != leave_out)
+            found, cosines = np.concatenate([found, examples[some]]), np.concatenate([cosines, total[some]])
+            best = np.lexsort((found, -cosines.round(6)))[:NEAREST]
             found, cosines = found[best], cosines[best]
             done, step = done + step, step * 2
         return found, cosines
@@ -124,7 +152,7 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, id_column: str = "doc_id",
 
     ``labels`` holds ids and 0 or 1; rows with another or no label are
     ignored, and so are labels without a text. At most ``per_class`` rows of
-    each class are learnt from. Term counts cover all texts. Without any
+    each class are learnt from, with all their terms. Term counts cover all texts. Without any
     label every score is 0; with one class only, that class's share.
     """
     labelled = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")).where("id is not null and label in (0, 1)").dropDuplicates(["id"])
@@ -135,21 +163,10 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     sizes = {r["label"]: r["n"] for r in examples.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
         z = np.zeros(0)
-        return ToxicityModel(z.astype(np.uint64), z, z, z, [], z.astype(int), z, np.zeros((0, 1), int), np.zeros((0, 0)), empty=float(next(iter(sizes), 0)))
+        return ToxicityModel(z.astype(np.uint64), z, z, z, [], empty=float(next(iter(sizes), 0)))
 
-    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            label = batch.column("label").to_numpy()
-            for row, owner, hashes in _terms(batch.column("text")):
-                pairs = pd.DataFrame({"t": hashes, "d": owner}).drop_duplicates()
-                counts = pairs.assign(y=label[row + pairs["d"].to_numpy()]).groupby("t")["y"].agg(["size", "sum"])
-                yield pa.RecordBatch.from_arrays([pa.array(counts.index.to_numpy().view(np.int64)), pa.array(counts["size"].to_numpy()), pa.array(counts["sum"].to_numpy().astype(np.int64))], names=["term", "n", "toxic"])
-
-    n1, n0 = sizes[1], sizes[0]
-    z = f"(toxic / {n1} - (n - toxic) / {n0}) / sqrt((n / {n1 + n0}) * (1 - n / {n1 + n0 + 1}) * {1 / n1 + 1 / n0})"
-    terms = examples.mapInArrow(count_terms, "term long, n long, toxic long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-    vocabulary = terms.where("n >= 5").withColumn("z", F.abs(F.expr(z))).where(F.col("z") >= LEAST_Z).orderBy(F.desc("z"), "term").limit(VOCABULARY)
-    known = np.sort(np.array([r["term"] for r in vocabulary.select("term").collect()], dtype=np.int64).view(np.uint64))
+    rows = examples.select("id", "text", "label").orderBy("label", "id").toArrow()
+    known = np.unique(np.concatenate([np.zeros(0, np.uint64), *(np.unique(hashes) for *_, hashes in _terms(rows["text"]))]))
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(known) + 1, dtype=np.int64)
@@ -163,34 +180,41 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, id_column: str = "doc_id",
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], names=["term", "n"])
 
     frequency = np.zeros(len(known) + 1)
-    for r in source.select("text").mapInArrow(count_documents, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
-        frequency[r["term"]] = r["n"]
+    counted = source.select("text").mapInArrow(count_documents, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    frequency[counted["term"].to_numpy()] = counted["n"].to_numpy()
     idf = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
-    rows = examples.select("id", "text", "label").orderBy("label", "id").toArrow()
     return _indexed(known, idf, rows, shares)
 
 
 def _indexed(known: np.ndarray, idf: np.ndarray, rows: pa.Table, shares: dict) -> ToxicityModel:
     labels = rows["label"].to_numpy().astype(float)
     weights = np.where(labels == 1, shares[1] / (labels == 1).sum(), shares[0] / (labels == 0).sum())
-    model = ToxicityModel(known, idf, labels, weights, rows["id"].to_pylist(), None, None, None, None)
+    model = ToxicityModel(known, idf, labels, weights, rows["id"].to_pylist())
     vectors = list(model.vectors(rows["text"].combine_chunks())) if len(known) else []
     blocks = -(-len(labels) // BLOCK_EXAMPLES)
     example = np.repeat([v[0] for v in vectors], [len(v[1]) for v in vectors]).astype(np.int64)
     term = np.concatenate([v[1] for v in vectors]) if vectors else np.zeros(0, np.int64)
     value = np.concatenate([v[2] for v in vectors]) if vectors else np.zeros(0)
+    counts = np.bincount(term, minlength=len(known))
+    frequent = np.sort(np.argsort(-counts, kind="stable")[:MATRIX_TERMS])
+    model.matrix_row = np.full(len(known), -1, dtype=np.int32)
+    model.matrix_row[frequent] = np.arange(len(frequent))
+    at = model.matrix_row[term]
+    model.matrix = np.zeros((len(frequent), blocks * BLOCK_EXAMPLES), dtype=np.float32)
+    model.matrix[at[at >= 0], example[at >= 0]] = value[at >= 0]
+
+    example, term, value = example[at < 0], term[at < 0], value[at < 0]
     order = np.lexsort((example, term))
-    model.postings, model.values = example[order], value[order]
-    cell = term[order] * blocks + model.postings // BLOCK_EXAMPLES
-    edges = np.searchsorted(cell, np.arange(len(known) * blocks + 1)).astype(np.int32)
-    model.places = edges[np.arange(len(known))[:, None] * blocks + np.arange(blocks + 1)]
-    model.bounds = np.zeros(len(known) * blocks, dtype=np.float64)
-    np.maximum.at(model.bounds, cell, model.values)
-    model.bounds = model.bounds.reshape(len(known), blocks)
+    model.postings, model.values = example[order].astype(np.int32), value[order].astype(np.float32)
+    cell, begin = np.unique(term[order] * blocks + model.postings // BLOCK_EXAMPLES, return_index=True)
+    model.places = np.r_[begin, len(order)].astype(np.int32)
+    model.blocks = (cell % blocks).astype(np.int32)
+    model.cells = np.searchsorted(cell, np.arange(len(known) + 1) * blocks).astype(np.int32)
+    model.bounds = np.maximum.reduceat(model.values, begin) if len(begin) else model.values
 
     votes = np.full(len(labels), np.nan)
-    for row, terms, weight in vectors:
-        votes[row] = model.vote(*model.nearest(terms, weight, leave_out=row))
+    for row, found, cosines in model.neighbours(rows["text"].combine_chunks(), leave_out_own=True):
+        votes[row] = model.vote(found, cosines)
     none = np.isnan(votes)
     model.empty = float((weights * labels)[none].sum() / weights[none].sum()) if none.any() else float((weights * labels).sum() / weights.sum())
     x, y, w = votes[~none], labels[~none], weights[~none]
@@ -219,8 +243,7 @@ def score_toxicity(texts: DataFrame, model: ToxicityModel, text_column: str = "t
         for column in batches:
             scores, near = np.full(len(column), model.empty), [[] for _ in range(len(column))]
             if len(model.terms):
-                for row, terms, weights in model.vectors(pa.array(column, pa.string())):
-                    found, cosines = model.nearest(terms, weights)
+                for row, found, cosines in model.neighbours(pa.array(column, pa.string())):
                     scores[row] = model.calibrated(model.vote(found, cosines))
                     near[row] = [str(model.ids[i]) for i in found[:3]]
             yield pd.DataFrame({"score": scores, "examples": near})

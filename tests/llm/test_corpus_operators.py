@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -161,6 +162,23 @@ def test_toxicity_and_quality_on_held_out_rows(spark, empty):
     assert {r.toxicity for r in score_toxicity(table, none).collect()} == {0.0}
 
 
+def test_toxicity_compares_whole_texts(spark):
+    # Made-up texts: each invented insult is in three texts only, so none tells the classes apart by itself.
+    rng = random.Random(4)
+    invented = ["".join(rng.choice("bdfgkz") + rng.choice("aeiou") for _ in range(5)) for _ in range(80)]
+    texts = [(i, " ".join([invented[i % 80], *(rng.choice(WORDS) for _ in range(6))]), int(i % 80 < 20)) for i in range(240)]
+    table = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    model = fit_toxicity(table.select("doc_id", "text"), table.where("doc_id < 160"))
+    scored = score_toxicity(table, model).where("doc_id >= 160").collect()
+    # The nearest examples are those of a plain cosine over all terms.
+    vectors = {row: dict(zip(terms.tolist(), weights, strict=True)) for row, terms, weights in model.vectors(pa.array([t for _, t, _ in texts]))}
+    row_of = [int(i) for i in model.ids]
+    for r in scored:
+        cosines = [sum(w * vectors[i].get(t, 0) for t, w in vectors[r.doc_id].items()) for i in row_of]
+        assert r.nearest_examples == [str(row_of[k]) for k in np.lexsort((np.arange(len(row_of)), -np.round(cosines, 6)))[:3]]
+        assert {str(r.doc_id - 80), str(r.doc_id - 160)} <= set(r.nearest_examples)
+
+
 def test_quality_learns_from_all_unlabelled_rows(spark):
     # Made-up texts: only the metadata tells which of the words "zorgo" and "fnargle", absent from labelled texts, is good.
     table = spark.range(9000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("good"))
