@@ -36,18 +36,24 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], total: float, max_epo
 
     A node's weight is its token count to the power of ``smoothing``, unless
     ``weights(level, node, weight)`` names it. ``node`` is the path from the
-    root, joined with "/". A weight of 0 or less leaves a node out.
+    root, joined with "/". A weight of 0 or less leaves a node out, and its
+    tokens give its ancestors no room.
     """
+    open_leaves = leaves.withColumn("usable", F.col("tokens"))
+    for depth in range(1, len(levels) + 1) if weights is not None else ():
+        shut = weights.where((F.col("level") == levels[depth - 1]) & (F.col("weight") <= 0)).select("node", F.lit(True).alias("shut")).distinct()
+        open_leaves = open_leaves.withColumn("node", F.concat_ws("/", *levels[:depth])).join(shut, "node", "left")
+        open_leaves = open_leaves.withColumn("usable", F.when(F.col("shut"), 0).otherwise(F.col("usable"))).drop("node", "shut")
     budgets = None
     for depth in range(1, len(levels) + 1):
         path = list(levels[:depth])
-        nodes = leaves.groupBy(*path).agg(F.sum("tokens").alias("held"))
-        nodes = nodes.withColumn("node", F.concat_ws("/", *path)).withColumn("room", F.col("held") * F.lit(float(max_epochs)))
+        nodes = open_leaves.groupBy(*path).agg(F.sum("tokens").alias("held"), F.sum("usable").alias("usable"))
+        nodes = nodes.withColumn("node", F.concat_ws("/", *path)).withColumn("room", F.col("usable") * F.lit(float(max_epochs)))
         nodes = nodes.withColumn("weight", F.pow("held", F.lit(float(smoothing))))
         if weights is not None:
             named = weights.where(F.col("level") == levels[depth - 1]).select("node", F.col("weight").alias("named"))
             nodes = nodes.join(named, "node", "left").withColumn("weight", F.coalesce("named", "weight")).drop("named")
-        nodes = nodes.where("weight > 0 and held > 0")
+        nodes = nodes.where("weight > 0 and room > 0").drop("usable")
         nodes = nodes.withColumn("budget", F.lit(float(total))) if budgets is None else nodes.join(budgets, path[:-1])
         budgets = _share_out(nodes, path[:-1]).select(*path, "budget")
     return leaves.join(budgets, list(levels))

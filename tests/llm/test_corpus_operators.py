@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from llm.decontaminate import contamination
 from llm.licences import notice_templates, scan_licences
-from llm.mixing import mix_sources
+from llm.mixing import leaf_budgets, mix_sources
 from llm.quality import score_quality
 from llm.rans import FrequencyTable, decode_block, encode_block
 from llm.repeats import remove_repeats
@@ -246,6 +246,14 @@ def test_mix_meets_budgets(spark, empty):
     assert mix_sources(empty.withColumn("lang", F.lit("a")), {"lang": F.col("lang")}, F.col("n")).count() == 0
 
 
+def test_mix_gives_back_what_an_excluded_leaf_leaves(spark):
+    rows = [("a", "out", 900), ("a", "in", 100), ("b", "in", 1000)]
+    leaves = spark.createDataFrame(rows, "lang string, source string, tokens long")
+    weights = spark.createDataFrame([("lang", "a", 1.0), ("lang", "b", 1.0), ("source", "a/out", 0.0)], "level string, node string, weight double")
+    budgets = leaf_budgets(leaves, ["lang", "source"], 1000, 1.0, 0.7, weights).collect()
+    assert {(r.lang, r.source): r.budget for r in budgets} == pytest.approx({("a", "in"): 100, ("b", "in"): 900})
+
+
 def test_licence_notices(spark, docs, empty):
     texts = [(1, "ban el\nReleased under the MIT license\num"), (2, None), (3, ""), (4, "the MIT"), (5, "Licensed under CC BY-NC 4.0.")]
     found = {r.doc_id: r.licence for r in scan_licences(spark.createDataFrame(texts, "doc_id long, text string"), notice_templates(spark)).collect()}
