@@ -81,6 +81,11 @@ def find_hits(texts: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     return reduce(DataFrame.unionByName, found)
 
 
+def _row_key(id_column: str, text_column: str) -> Column:
+    """Tells rows apart by id and text; never null, also without an id."""
+    return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text"))
+
+
 def contamination(texts: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", item_text_column: str = "text", window_words: int = WINDOW_WORDS) -> DataFrame:
     """Judge every text by the share of its words inside benchmark windows.
 
@@ -92,10 +97,10 @@ def contamination(texts: DataFrame, benchmark: DataFrame, id_column: str = "doc_
 
     A null or empty text has no words and is clean. An item without an id
     marks words but is not counted or listed; items that share an id count
-    once. Ids should be unique: rows that share an id and differ in text
-    share their hits. Empty tables give clean or empty results.
+    once. Ids may be null or repeated. Empty tables give clean or empty results.
     """
-    hits = find_hits(texts, benchmark, id_column, text_column, item_column, item_text_column, window_words)
+    texts = texts.select(_row_key(id_column, text_column).alias("_key"), text_column)
+    hits = find_hits(texts, benchmark, "_key", text_column, item_column, item_text_column, window_words)
     spans = F.array_sort(F.collect_set(F.struct(F.col("start").alias("first"), (F.col("start") + F.col("length") - 1).alias("last"))))
     by_text = hits.groupBy("id").agg(spans.alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
     merged = F.expr(
@@ -106,19 +111,19 @@ def contamination(texts: DataFrame, benchmark: DataFrame, id_column: str = "doc_
                 concat(done, array(s))))"""
     )
     by_text = by_text.select("id", merged.alias("spans"), "items")
-    counts = texts.select(F.col(id_column).alias("id"), _word_count(split_words(F.col(text_column))).alias("n_words"))
+    counts = texts.select(F.col("_key").alias("id"), _word_count(split_words(F.col(text_column))).alias("n_words"))
     n_hit = F.coalesce(F.expr("aggregate(spans, 0L, (n, s) -> n + s.last - s.first + 1)"), F.lit(0).cast("long"))
     none = F.array().cast("array<string>")
     return counts.join(by_text, "id", "left").select(
-        F.col("id").alias(id_column), "n_words", n_hit.alias("n_hit"),
+        F.col("id.id").alias(id_column), "n_words", n_hit.alias("n_hit"),
         F.size(F.coalesce("items", none)).cast("long").alias("n_items"), F.coalesce("items", none).alias("items"),
         F.coalesce("spans", F.array().cast("array<struct<first:int,last:int>>")).alias("spans"),
         ((n_hit > 0) & (HIT_SHARE * n_hit >= F.col("n_words"))).alias("contaminated"),
     )
 
 
-def remove_contaminated(texts: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
+def remove_contaminated(texts: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
     """The texts that are not contaminated, with all their columns."""
-    judged = contamination(texts, benchmark, id_column, **options).where("contaminated")
-    bad = judged.select(F.col(id_column).alias("_contaminated_id")).distinct()
-    return texts.join(bad, texts[id_column] == bad["_contaminated_id"], "left_anti")
+    keyed = texts.withColumn("_row_key", _row_key(id_column, text_column))
+    bad = contamination(keyed, benchmark, "_row_key", text_column, **options).where("contaminated").select("_row_key").distinct()
+    return keyed.join(bad, "_row_key", "left_anti").select(*texts.columns)

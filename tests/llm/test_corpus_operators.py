@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from llm.decontaminate import contamination
+from llm.decontaminate import contamination, remove_contaminated
 from llm.licences import notice_templates, scan_licences
 from llm.mixing import leaf_budgets, mix_sources
 from llm.quality import score_quality
@@ -114,6 +114,14 @@ def test_contamination(spark, docs, rows, empty):
     assert contamination(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_contamination_without_ids(spark):
+    copy = " ".join(WORDS[:20])
+    table = spark.createDataFrame([(None, copy), (None, "other words"), (1, copy), (1, "more words")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, copy)], "item_id long, text string")
+    assert sorted(r.n_hit for r in contamination(table, benchmark).collect()) == [0, 0, 20, 20]
+    assert {r.text for r in remove_contaminated(table, benchmark).collect()} == {"other words", "more words"}
+
+
 def test_range_coding_round_trip():
     random_ids = np.random.default_rng(1)
     for n in (1, 63, 5000, 200_000):
