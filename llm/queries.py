@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from linkrank.sources.paths import new_job_folder
 from linkrank.sources.tables import read_table
 from llm.decontaminate import contamination
+from llm.language import fit_languages, identify_language
 from llm.licences import notice_templates, scan_licences
 from llm.mixing import mix_sources
 from llm.quality import score_quality
@@ -106,3 +107,10 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """All documents in eight shards of nearly equal bytes."""
     sharded = shard_texts(read_table(spark, root, "documents"), shards=8)
     return sharded.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them."""
+    documents = read_table(spark, root, "documents")
+    model = fit_languages(documents.where(~held_out(F.col("doc_id"))))
+    return identify_language(documents, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
