@@ -19,6 +19,12 @@ from linkrank.operators.ordering import next_in_group, with_row_position
 class Graph:
     edges: DataFrame  # src, dst (one row per edge; parallel edges repeat)
     vertices: DataFrame  # id (every vertex, endpoints included)
+    listed: DataFrame | None = None  # id (vertices that are known without reading the edges)
+
+    @property
+    def pages(self) -> DataFrame:
+        """Vertices to add to the edges' endpoints, from the smallest source that has them all."""
+        return self.vertices if self.listed is None else self.listed
 
 
 def resolved_links(web_links: DataFrame) -> DataFrame:
@@ -43,13 +49,13 @@ def link_graph(web_links: DataFrame, web_nodes: DataFrame) -> Graph:
     links = resolved_links(web_links).select(
         F.col("src_id").alias("src"), F.col("dst_id").alias("dst")
     )
+    pages = web_nodes.select(F.col("node_id").alias("id"))
     vertices = (
-        web_nodes.select(F.col("node_id").alias("id"))
-        .unionByName(links.select(F.col("src").alias("id")))
+        pages.unionByName(links.select(F.col("src").alias("id")))
         .unionByName(links.select(F.col("dst").alias("id")))
         .distinct()
     )
-    return Graph(links, vertices)
+    return Graph(links, vertices, pages)
 
 
 def raw_link_graph(web_links: DataFrame) -> Graph:

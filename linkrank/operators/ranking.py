@@ -35,7 +35,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from linkrank.functions.columns import check_damping, check_rounds, teleport_share
@@ -172,6 +172,22 @@ def _frame(graph: RankGraph, teleport: DataFrame | None, keys: Sequence[str]) ->
     return write_bucketed(frame, folder, [*keys, "id"], graph.partitions, "frame")
 
 
+def along_links(graph: RankGraph, state: DataFrame, value: Column, keys: Sequence[str] = ()) -> GroupedData:
+    """Send ``value`` of each row of ``state`` over the out-links of its vertex.
+
+    Returns what arrives, as ``sent``, grouped by ``keys..., id`` of the
+    target. ``state`` has ``keys..., id, outdeg, fanout``.
+    """
+    senders = state.where(F.col("outdeg") > 0).select(
+        *keys,
+        F.col("id").alias("src"),
+        value.alias("sent"),
+        F.explode(F.sequence(F.lit(0), F.col("fanout") - 1)).alias("salt"),
+    )
+    arriving = graph.links.join(senders.hint("shuffle_hash"), ["src", "salt"])
+    return arriving.select(*keys, F.col("dst").alias("id"), "sent").groupBy(*keys, "id")
+
+
 def rank_rounds(
     graph: RankGraph,
     iterations: int,
@@ -214,18 +230,7 @@ def rank_rounds(
 
     tele = teleport_share(d)
     for round_no in range(first_round, first_round + iterations):
-        senders = state.where(F.col("outdeg") > 0).select(
-            *keys,
-            F.col("id").alias("src"),
-            (F.col("rank") / F.col("outdeg")).alias("share"),
-            F.explode(F.sequence(F.lit(0), F.col("fanout") - 1)).alias("salt"),
-        )
-        inflow = (
-            graph.links.join(senders.hint("shuffle_hash"), ["src", "salt"])
-            .groupBy(*keys, "dst")
-            .agg(F.sum("share").alias("inflow"))
-            .withColumnRenamed("dst", "id")
-        )
+        inflow = along_links(graph, state, F.col("rank") / F.col("outdeg"), keys).agg(F.sum("sent").alias("inflow"))
         updated = frame.join(inflow, [*keys, "id"], "left")
         inflow_c = F.coalesce("inflow", F.lit(0.0))
         mass_c = F.lit(0.0)

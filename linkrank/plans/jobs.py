@@ -107,7 +107,7 @@ def link_rank_job(
         return spark.read.parquet(ranks_path)
     folders = RoundFolders(spark, f"{out_dir}/rounds")
     done = folders.newest_complete(iterations)
-    rg = build_rank_graph(graph.edges, graph.vertices, work_dir=f"{out_dir}/graph-{uuid.uuid4().hex}")
+    rg = build_rank_graph(graph.edges, graph.pages, work_dir=f"{out_dir}/graph-{uuid.uuid4().hex}")
 
     def store(round_no: int, df: DataFrame) -> DataFrame:
         if round_no <= done:

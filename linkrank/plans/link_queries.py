@@ -43,7 +43,7 @@ def crawl_graph(spark: SparkSession, root: str):
 def link_ranks(spark: SparkSession, root: str, iterations: int = ROUNDS) -> DataFrame:
     """``id, rank`` of every vertex of ``G`` after ``iterations`` rounds."""
     g = crawl_graph(spark, root)
-    rg = build_rank_graph(g.edges, g.vertices)
+    rg = build_rank_graph(g.edges, g.pages)
     return final_ranks(rank_rounds(rg, iterations, damping=DAMPING), rg)
 
 
@@ -57,7 +57,7 @@ def pagerank(spark: SparkSession, root: str) -> DataFrame:
     """The rank operator on the link table as given: every row with both
     endpoints is an edge (repeats included); only endpoints are vertices."""
     g = raw_link_graph(read_table(spark, root, "web_links"))
-    return rank_edges(g.edges, g.vertices, ROUNDS, DAMPING).select(
+    return rank_edges(g.edges, None, ROUNDS, DAMPING).select(
         F.col("id").alias("node_id"), "rank"
     )
 
@@ -67,7 +67,7 @@ def pagerank_step(spark: SparkSession, root: str) -> DataFrame:
     accepted state line start at 0.0; other lines and the sink are ignored."""
     g = crawl_graph(spark, root)
     state, _ = text.accepted_state(read_table(spark, root, "rank_state_lines"), "keep_apart")
-    rg = build_rank_graph(g.edges, g.vertices)
+    rg = build_rank_graph(g.edges, g.pages)
     start = state.where(F.col("id") != 0).select("id", "rank")
     ranks = final_ranks(rank_rounds(rg, 1, damping=DAMPING, start=start), rg)
     return ranks.select(F.col("id").alias("node_id"), "rank")
@@ -76,7 +76,7 @@ def pagerank_step(spark: SparkSession, root: str) -> DataFrame:
 def pagerank_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Ranks of ``G`` after rounds 1, 2, 3 and 10 of one run."""
     g = crawl_graph(spark, root)
-    rg = build_rank_graph(g.edges, g.vertices)
+    rg = build_rank_graph(g.edges, g.pages)
     return snapshots_of(rg, (1, 2, 3, 10), DAMPING).select(
         F.col("iteration").cast("int").alias("iteration"), F.col("id").alias("node_id"), "rank"
     )
@@ -231,7 +231,7 @@ def spam_rank_share(spark: SparkSession, root: str) -> DataFrame:
 def rank_invariants_check(spark: SparkSession, root: str) -> DataFrame:
     """Vertex count, dangling count, total and smallest rank of a finished run."""
     g = crawl_graph(spark, root)
-    rg = build_rank_graph(g.edges, g.vertices)
+    rg = build_rank_graph(g.edges, g.pages)
     ranks = final_ranks(rank_rounds(rg, ROUNDS, damping=DAMPING), rg)
     return analytics.rank_invariants(ranks, rg.nodes, DAMPING)
 
@@ -246,6 +246,6 @@ def write_rank_tsv(spark: SparkSession, root: str) -> DataFrame:
 def pagerank_until_converged(spark: SparkSession, root: str) -> DataFrame:
     """Ranks of ``G`` at the fixed point (within relative 1e-6)."""
     g = crawl_graph(spark, root)
-    rg = build_rank_graph(g.edges, g.vertices)
+    rg = build_rank_graph(g.edges, g.pages)
     ranks, _ = rank_to_fixed_point(rg, damping=DAMPING, tolerance=1e-6)
     return ranks.select(F.col("id").alias("node_id"), "rank")

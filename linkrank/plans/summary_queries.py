@@ -20,7 +20,7 @@ HEAVY_SUPPORT = 0.0095
 def approx_rank_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Percentiles of the normalised score ``rank * N`` over all vertices."""
     g = crawl_graph(spark, root)
-    rg = build_rank_graph(g.edges, g.vertices)
+    rg = build_rank_graph(g.edges, g.pages)
     ranks = final_ranks(rank_rounds(rg, ROUNDS, damping=DAMPING), rg)
     scores = ranks.select((F.col("rank") * F.lit(float(rg.vertex_count))).alias("score"))
     return approx.approx_quantiles(scores, "score").select("q", F.col("value").alias("score"))
@@ -63,7 +63,7 @@ def link_spam_classifier(spark: SparkSession, root: str) -> DataFrame:
     from linkrank.operators import spam
 
     g = crawl_graph(spark, root)
-    rg = build_rank_graph(g.edges, g.vertices)
+    rg = build_rank_graph(g.edges, g.pages)
     ranks = final_ranks(rank_rounds(rg, ROUNDS, damping=DAMPING), rg)
     features = spam.page_features(g.edges, read_table(spark, root, "web_nodes"), ranks, rg.vertex_count)
     features = features.checkpoint()
