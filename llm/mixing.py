@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from llm.names import free_name
+
 # Up to so many leaves, the table of cuts goes to every task instead of a shuffle join.
 BROADCAST_LEAVES = 100_000
 
@@ -59,22 +61,26 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], total: float, max_epo
     return leaves.join(budgets, list(levels))
 
 
-def mix_sources(texts: DataFrame, levels: dict[str, Column], tokens: Column, total: float | None = None, id_column: str = "doc_id", max_epochs: float = 2.0, smoothing: float = 0.7, weights: DataFrame | None = None, seed: int = 1) -> DataFrame:
+def mix_sources(texts: DataFrame, levels: dict[str, Column], tokens: Column, total: float | None = None, id_column: str = "doc_id", max_epochs: float = 2.0, smoothing: float = 0.7, weights: DataFrame | None = None, seed: int = 1, epoch: str = "epoch") -> DataFrame:
     """Draw rows so that the tree's leaves meet their token budgets.
 
     ``levels`` names the tree's levels from the top and says how to compute
     them; a null there is the node "none". ``tokens`` counts a row's tokens; null counts
     as 0. ``total`` is the budget in tokens, by default all tokens there are.
 
-    Returns all columns of ``texts`` plus ``epoch``, from 1: a row drawn in
-    several epochs appears once for each. Each leaf's draw stays within its
+    Returns all columns of ``texts`` plus ``epoch``, from 1, under a name that they
+    don't have: a row drawn in several epochs appears once for each. Each leaf's draw stays within its
     budget and misses it by less than one row. Rows without tokens belong to
     every epoch that their leaf takes in full, or to the part they fall in.
     Equal ids fall in or out together. An empty table gives an empty result.
     """
+    if free_name(texts, epoch) != epoch:
+        raise ValueError(f"the table already has a column {epoch}")
     names = [f"_level_{i}" for i in range(len(levels))]
-    keyed = texts.withColumns({n: F.coalesce(c.cast("string"), F.lit("none")) for n, c in zip(names, levels.values(), strict=True)} | {"_tokens": F.coalesce(tokens, F.lit(0)).cast("long")})
-    slim = keyed.select(*names, F.col("_tokens").alias("tokens"), F.col(id_column).alias("id")).checkpoint()
+    places = [F.coalesce(c.cast("string"), F.lit("none")).alias(n) for n, c in zip(names, levels.values(), strict=True)]
+    row = F.struct(*(F.col(f"`{c}`") for c in texts.columns)).alias("row")
+    keyed = texts.select(row, *places, F.coalesce(tokens, F.lit(0)).cast("long").alias("tokens"), F.col(id_column).alias("id"))
+    slim = keyed.drop("row").checkpoint()
     leaves = slim.groupBy(*names).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("rows"))
     if total is None:
         total = slim.agg(F.coalesce(F.sum("tokens"), F.lit(0))).first()[0]
@@ -96,11 +102,7 @@ def mix_sources(texts: DataFrame, levels: dict[str, Column], tokens: Column, tot
     cuts = within.groupBy(*names).agg(F.min(F.when(F.col("to") > F.col("rest"), F.col("order"))).alias("cut"))
     cuts = leaves.select(*names, "epochs", "rest").join(cuts, names, "left").checkpoint()
 
-    part = F.when((F.col("rest") > 0) & (F.col("cut").isNull() | (order(id_column) < F.col("cut"))), 1).otherwise(0)
+    part = F.when((F.col("rest") > 0) & (F.col("cut").isNull() | (order("id") < F.col("cut"))), 1).otherwise(0)
     times = (F.col("epochs") + part).cast("int")
-    renamed = cuts.select(*names, F.col("epochs"), F.col("rest"), F.col("cut"))
-    clash = {c: f"_own_{c}" for c in texts.columns if c in ("epochs", "rest", "cut", "epoch")}
-    keyed = keyed.withColumnsRenamed(clash)
-    drawn = keyed.join(side(renamed), names).withColumn("_times", times).where("_times > 0")
-    drawn = drawn.withColumn("_epoch", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-    return drawn.select(*(F.col(clash.get(c, c)).alias(c) for c in texts.columns if c != "epoch"), F.col("_epoch").alias("epoch"))
+    drawn = keyed.join(side(cuts), names).withColumn("times", times).where("times > 0")
+    return drawn.withColumn("drawn", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*", F.col("drawn").alias(epoch))

@@ -15,21 +15,24 @@ many texts are multiplied with it at once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from llm.names import free_name
 from llm.words import ASCII_GAPS, lower_table, piece_hashes, spread, text_chunks, word_bounds
 
 # Bound of what is learnt from labelled rows: examples per class.
-EXAMPLES_PER_CLASS = 4000
-NEAREST = 15
+EXAMPLES_PER_CLASS = 1000
+NEAREST = 40
 BLOCK_EXAMPLES = 64
 # So many of the most frequent terms are kept as a matrix, and so many texts are multiplied with it at a time.
 MATRIX_TERMS = 2048
@@ -83,13 +86,20 @@ class ToxicityModel:
             if not len(keys):
                 continue
             owners, terms = np.divmod(keys, len(self.terms))
-            weights = (1 + np.log(counts)) * self.idf[terms]
             cuts = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1], True])
             for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                yield row + int(owners[a]), terms[a:b], weights[a:b] / np.linalg.norm(weights[a:b])
+                yield row + int(owners[a]), terms[a:b], self.weigh(terms[a:b], counts[a:b])
 
-    def neighbours(self, column: pa.Array, leave_out_own: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Row, nearest examples and their cosines of every text that has terms."""
+    def weigh(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """TF-IDF weights of a text's terms, scaled to unit length."""
+        weights = (1 + np.log(counts)) * self.idf[terms]
+        return weights / np.linalg.norm(weights)
+
+    def neighbours(self, column: pa.Array, own: list[int] | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Row, nearest examples and their cosines of every text that has terms.
+
+        ``own`` gives for each text the example that it is itself, to leave out.
+        """
         vectors = self.vectors(column)
         while some := list(islice(vectors, MATRIX_TEXTS)):
             frequent = np.zeros((len(some), len(self.matrix)), dtype=np.float32)
@@ -98,7 +108,7 @@ class ToxicityModel:
                 frequent[k, at[at >= 0]] = weights[at >= 0]
             for (row, terms, weights), part in zip(some, frequent @ self.matrix, strict=True):
                 rare = self.matrix_row[terms] < 0
-                yield row, *self.nearest(part, terms[rare], weights[rare], row if leave_out_own else -1)
+                yield row, *self.nearest(part, terms[rare], weights[rare], -1 if own is None else own[row])
 
     def nearest(self, scores: np.ndarray, terms: np.ndarray, weights: np.ndarray, leave_out: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The nearest examples and their cosines, nearest first, ties to the earlier example.
@@ -155,6 +165,7 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     each class are learnt from, with all their terms. Term counts cover all texts. Without any
     label every score is 0; with one class only, that class's share.
     """
+    spark = texts.sparkSession
     labelled = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")).where("id is not null and label in (0, 1)").dropDuplicates(["id"])
     shares = {r["label"]: r["n"] for r in labelled.groupBy("label").agg(F.count("*").alias("n")).collect()}
     chosen = _sample(labelled, per_class)
@@ -165,8 +176,10 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, id_column: str = "doc_id",
         z = np.zeros(0)
         return ToxicityModel(z.astype(np.uint64), z, z, z, [], empty=float(next(iter(sizes), 0)))
 
-    rows = examples.select("id", "text", "label").orderBy("label", "id").toArrow()
-    known = np.unique(np.concatenate([np.zeros(0, np.uint64), *(np.unique(hashes) for *_, hashes in _terms(rows["text"]))]))
+    counted = T.StructType([examples.schema["id"], *T.StructType.fromDDL("label int, terms array<long>, counts array<long>").fields])
+    rows = examples.select("id", "label", "text").mapInArrow(_counted_terms, counted).orderBy("label", "id").toArrow().combine_chunks()
+    hashes = rows["terms"].combine_chunks().flatten().to_numpy().view(np.uint64)
+    known = np.unique(hashes)
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(known) + 1, dtype=np.int64)
@@ -183,20 +196,55 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     counted = source.select("text").mapInArrow(count_documents, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     frequency[counted["term"].to_numpy()] = counted["n"].to_numpy()
     idf = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
-    return _indexed(known, idf, rows, shares)
+    model = _indexed(known, idf, rows, shares)
+    votes = np.full(len(model.labels), np.nan)
+    for example, vote in examples.select("id", "text").mapInArrow(_own_votes(spark.sparkContext.broadcast(model)), "example long, vote double").collect():
+        votes[example] = vote
+    _calibrate(model, votes)
+    return model
+
+
+def _counted_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each text by its terms and how often it has them."""
+    for batch in batches:
+        found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))] * len(batch)
+        for row, owner, hashes in _terms(batch.column("text")):
+            order = np.argsort(owner, kind="stable")
+            texts, starts = np.unique(owner[order], return_index=True)
+            for text, part in zip(texts, np.split(hashes[order], starts[1:]), strict=True):
+                found[row + text] = np.unique(part, return_counts=True)
+        lists = [pa.array([f[k].view(np.int64) for f in found], pa.list_(pa.int64())) for k in range(2)]
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), *lists], names=["id", "label", "terms", "counts"])
+
+
+def _own_votes(shared: Broadcast) -> Callable:
+    """The vote on every example by the others."""
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        number = {example: k for k, example in enumerate(model.ids)}
+        for batch in batches:
+            own = [number[example] for example in batch.column("id").to_pylist()]
+            votes = [(own[row], model.vote(found, cosines)) for row, found, cosines in model.neighbours(batch.column("text"), own)]
+            yield pa.RecordBatch.from_arrays([pa.array([v[0] for v in votes], pa.int64()), pa.array([v[1] for v in votes], pa.float64())], names=["example", "vote"])
+
+    return vote
 
 
 def _indexed(known: np.ndarray, idf: np.ndarray, rows: pa.Table, shares: dict) -> ToxicityModel:
+    """Index the examples' terms in blocks; ``rows`` holds ``id, label, terms, counts``."""
     labels = rows["label"].to_numpy().astype(float)
     weights = np.where(labels == 1, shares[1] / (labels == 1).sum(), shares[0] / (labels == 0).sum())
     model = ToxicityModel(known, idf, labels, weights, rows["id"].to_pylist())
-    vectors = list(model.vectors(rows["text"].combine_chunks())) if len(known) else []
+    terms, counts = (rows[name].combine_chunks() for name in ("terms", "counts"))
+    ends = terms.offsets.to_numpy()
+    example = np.repeat(np.arange(len(labels)), np.diff(ends))
+    term = np.searchsorted(known, terms.flatten().to_numpy().view(np.uint64))
+    value = (1 + np.log(counts.flatten().to_numpy())) * idf[term]
+    value /= np.sqrt(np.bincount(example, value**2, len(labels)))[example]
     blocks = -(-len(labels) // BLOCK_EXAMPLES)
-    example = np.repeat([v[0] for v in vectors], [len(v[1]) for v in vectors]).astype(np.int64)
-    term = np.concatenate([v[1] for v in vectors]) if vectors else np.zeros(0, np.int64)
-    value = np.concatenate([v[2] for v in vectors]) if vectors else np.zeros(0)
-    counts = np.bincount(term, minlength=len(known))
-    frequent = np.sort(np.argsort(-counts, kind="stable")[:MATRIX_TERMS])
+    held = np.bincount(term, minlength=len(known))
+    frequent = np.sort(np.argsort(-held, kind="stable")[:MATRIX_TERMS])
     model.matrix_row = np.full(len(known), -1, dtype=np.int32)
     model.matrix_row[frequent] = np.arange(len(frequent))
     at = model.matrix_row[term]
@@ -212,9 +260,12 @@ def _indexed(known: np.ndarray, idf: np.ndarray, rows: pa.Table, shares: dict) -
     model.cells = np.searchsorted(cell, np.arange(len(known) + 1) * blocks).astype(np.int32)
     model.bounds = np.maximum.reduceat(model.values, begin) if len(begin) else model.values
 
-    votes = np.full(len(labels), np.nan)
-    for row, found, cosines in model.neighbours(rows["text"].combine_chunks(), leave_out_own=True):
-        votes[row] = model.vote(found, cosines)
+    return model
+
+
+def _calibrate(model: ToxicityModel, votes: np.ndarray) -> None:
+    """Fit how likely a label of 1 is, given the vote; examples without a vote have none of the terms."""
+    labels, weights = model.labels, model.weights
     none = np.isnan(votes)
     model.empty = float((weights * labels)[none].sum() / weights[none].sum()) if none.any() else float((weights * labels).sum() / weights.sum())
     x, y, w = votes[~none], labels[~none], weights[~none]
@@ -227,13 +278,12 @@ def _indexed(known: np.ndarray, idf: np.ndarray, rows: pa.Table, shares: dict) -
         move = np.clip(np.linalg.solve(hessian, gradient), -2, 2)
         slope, shift = slope + move[0], shift + move[1]
     model.slope, model.shift = float(slope), float(shift)
-    return model
 
 
-def score_toxicity(texts: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
-    """Add ``toxicity`` (0 to 1) and ``nearest_examples`` (ids as text, nearest first).
+def score_toxicity(texts: DataFrame, model: ToxicityModel, text_column: str = "text", score: str = "toxicity", evidence: str = "nearest_examples") -> DataFrame:
+    """Add the columns ``score`` (0 to 1) and ``evidence`` (ids of the nearest examples as text, nearest first).
 
-    All columns are kept. A text without any term of the vocabulary, also a
+    All columns are kept, and the new ones must have other names. A text without any term of the vocabulary, also a
     null or empty one, gets the toxic share of examples without terms.
     """
     shared = texts.sparkSession.sparkContext.broadcast(model)
@@ -248,8 +298,12 @@ def score_toxicity(texts: DataFrame, model: ToxicityModel, text_column: str = "t
                     near[row] = [str(model.ids[i]) for i in found[:3]]
             yield pd.DataFrame({"score": scores, "examples": near})
 
-    result = F.pandas_udf(scored, "score double, examples array<string>")
-    return texts.withColumn("_scored", result(F.col(text_column))).withColumns({"toxicity": F.col("_scored.score"), "nearest_examples": F.col("_scored.examples")}).drop("_scored")
+    for name in (score, evidence):
+        if free_name(texts, name) != name:
+            raise ValueError(f"the table already has a column {name}")
+    result, both = F.pandas_udf(scored, "score double, examples array<string>"), free_name(texts, "scored")
+    added = texts.withColumn(both, result(F.col(text_column)))
+    return added.select(*(F.col(f"`{c}`") for c in texts.columns), F.col(f"{both}.score").alias(score), F.col(f"{both}.examples").alias(evidence))
 
 
 def held_out(id_column: Column) -> Column:

@@ -218,6 +218,14 @@ def test_nearest_vectors(spark):
     assert nearest_vectors(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_every_query_gets_all_its_neighbours(spark):
+    rng = np.random.default_rng(4)
+    vectors = np.where(np.arange(3000)[:, None] < 2900, 1.0, rng.normal(size=(3000, 8)) * 3)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_vectors(table, F.col("vec_id") % 20 == 0, fit_rows=2000).groupBy("query_id").count().collect()
+    assert len(found) == 150 and {r["count"] for r in found} == {20}
+
+
 def test_shards_are_even_and_gapless(spark, docs, rows, empty):
     many = docs.crossJoin(spark.range(40).select(F.col("id").alias("turn"))).select((F.col("doc_id") * 40 + F.col("turn")).alias("doc_id"), F.concat("text", F.col("turn").cast("string")).alias("text"))
     sharded = shard_texts(many, shards=4).toPandas()
@@ -262,6 +270,16 @@ def test_mix_gives_back_what_an_excluded_leaf_leaves(spark):
     assert {(r.lang, r.source): r.budget for r in budgets} == pytest.approx({("a", "in"): 100, ("b", "in"): 900})
 
 
+def test_mix_keeps_columns_of_any_name(spark):
+    own = ["doc_id", "text", "Cut", "epoch", "rest", "tokens", "row", "id2"]
+    table = spark.createDataFrame([(i, "x" * 40, i, -i, 2, 3, 4, 5) for i in range(50)], own)
+    mixed = mix_sources(table, {"parity": F.col("doc_id") % 2}, F.lit(10), epoch="drawn_in")
+    assert mixed.columns == [*own, "drawn_in"]
+    assert all(r.Cut == r.doc_id == -r["epoch"] and r.drawn_in == 1 for r in mixed.collect())
+    with pytest.raises(ValueError):
+        mix_sources(table, {"all": F.lit(1)}, F.lit(10))
+
+
 def test_licence_notices(spark, docs, empty):
     texts = [(1, "ban el\nReleased under the MIT license\num"), (2, None), (3, ""), (4, "the MIT"), (5, "Licensed under CC BY-NC 4.0.")]
     found = {r.doc_id: r.licence for r in scan_licences(spark.createDataFrame(texts, "doc_id long, text string"), notice_templates(spark)).collect()}
