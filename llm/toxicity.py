@@ -20,7 +20,6 @@ from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -37,13 +36,15 @@ BLOCK_EXAMPLES = 64
 # So many of the most frequent terms are kept as a matrix, and so many texts are multiplied with it at a time.
 MATRIX_TERMS = 2048
 MATRIX_TEXTS = 256
+# Texts are split into terms in runs of about so many bytes.
+RUN_BYTES = 400_000
 
 _LETTERS = lower_table(ASCII_GAPS)
 
 
 def _terms(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Terms of many texts: the first row of a run, each term's row, and the terms."""
-    for row, data, starts in text_chunks(column):
+    for row, data, starts in text_chunks(column, RUN_BYTES):
         letters = _LETTERS[data]
         first, last = word_bounds(letters, starts)
         owner = np.searchsorted(starts, first, side="right") - 1
@@ -288,20 +289,20 @@ def score_toxicity(texts: DataFrame, model: ToxicityModel, text_column: str = "t
     """
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
-    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
         for column in batches:
             scores, near = np.full(len(column), model.empty), [[] for _ in range(len(column))]
             if len(model.terms):
-                for row, found, cosines in model.neighbours(pa.array(column, pa.string())):
+                for row, found, cosines in model.neighbours(column):
                     scores[row] = model.calibrated(model.vote(found, cosines))
                     near[row] = [str(model.ids[i]) for i in found[:3]]
-            yield pd.DataFrame({"score": scores, "examples": near})
+            yield pa.StructArray.from_arrays([pa.array(scores), pa.array(near, pa.list_(pa.string()))], names=["score", "examples"])
 
     for name in (score, evidence):
         if free_name(texts, name) != name:
             raise ValueError(f"the table already has a column {name}")
-    result, both = F.pandas_udf(scored, "score double, examples array<string>"), free_name(texts, "scored")
+    result, both = F.arrow_udf(scored, "score double, examples array<string>"), free_name(texts, "scored")
     added = texts.withColumn(both, result(F.col(text_column)))
     return added.select(*(F.col(f"`{c}`") for c in texts.columns), F.col(f"{both}.score").alias(score), F.col(f"{both}.examples").alias(evidence))
 

@@ -56,8 +56,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def text_chunks(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Split a text column into runs of rows of bounded size.
+def text_chunks(column: pa.Array | pa.ChunkedArray, size: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Split a text column into runs of rows of about ``size`` bytes.
 
     Yields the first row's index, the run's bytes, and the start of each of
     its texts within those bytes followed by the end of the last.
@@ -72,7 +72,7 @@ def text_chunks(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.nd
     payload = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
     row = 0
     while row < len(column):
-        last = int(np.searchsorted(starts, starts[row] + CHUNK_BYTES, side="right")) - 1
+        last = int(np.searchsorted(starts, starts[row] + size, side="right")) - 1
         last = min(max(last, row + 1), len(column))
         yield row, payload[starts[row] : starts[last]], starts[row : last + 1] - starts[row]
         row = last
