@@ -17,7 +17,9 @@ import pyarrow.compute as pc
 from llm.words import SPACE_BYTES, lower_table, piece_hashes, spread, text_chunks, word_bounds
 
 # A process forgets its pieces when it remembers so many, to bound its memory.
-REMEMBERED_PIECES = 3_000_000
+REMEMBERED_PIECES = 1_000_000
+# Texts are cut into pieces in runs of about so many bytes.
+RUN_BYTES = 500_000
 
 _LOWER = lower_table(SPACE_BYTES)
 # 1: ASCII letters and digits; 2: ASCII punctuation; 0: all that is never cut from its neighbours.
@@ -84,7 +86,7 @@ class PieceEncoder:
     def encode(self, column: pa.Array, end_id: int | None = None) -> list[np.ndarray]:
         """The ids of every text of a column; ``end_id``, if given, closes each."""
         texts: list[np.ndarray] = []
-        for _, data, starts in text_chunks(column):
+        for _, data, starts in text_chunks(column, RUN_BYTES):
             letters, kind = _LOWER[data], _CLASS[data]
             cuts = np.zeros(len(data), dtype=bool)
             cuts[1:] = (kind[1:] ^ kind[:-1]) == 3
