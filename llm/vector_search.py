@@ -184,9 +184,21 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 20, id_column: str =
     while len(needed) and (needed <= visits).mean() < target_recall:
         visits += 1
 
-    cells = {r["leaf"]: (-(-r["n"] // CELL_ROWS), -(-r["asks"] * visits // CELL_ROWS) or 1) for r in index.groupBy("leaf").agg(F.count("*").alias("n"), F.sum(F.col("asks").cast("long")).alias("asks")).collect()}
+    leaves = index.groupBy("leaf").agg(F.count("*").alias("n"), F.sum(F.col("asks").cast("long")).alias("asks")).collect()
+    held_in = {r["leaf"]: r["n"] for r in leaves}
+    cells = {r["leaf"]: (-(-r["n"] // CELL_ROWS), -(-r["asks"] * visits // CELL_ROWS) or 1) for r in leaves}
     cells = spark.createDataFrame([(int(leaf), int(a), int(b)) for leaf, (a, b) in cells.items()], "leaf long, row_cells long, query_cells long")
-    probes = F.udf(lambda v: tree.visit(np.array(v), visits), "array<long>")
+
+    def near_leaves(vector: list[float]) -> list[int]:
+        """The leaves to visit, and more of them while they hold fewer than ``k`` other rows."""
+        count = visits
+        while True:
+            near = tree.visit(np.array(vector), count)
+            if count >= tree.leaves or sum(held_in.get(leaf, 0) for leaf in near) > k:
+                return near
+            count *= 2
+
+    probes = F.udf(near_leaves, "array<long>")
     numbers = lambda column: F.explode(F.sequence(F.lit(0).cast("long"), F.col(column) - 1))
     asking = index.where("asks").select("id", "v", F.explode(probes("v")).alias("leaf")).join(F.broadcast(cells), "leaf")
     asking = asking.withColumn("query_cell", F.pmod(by_hash, "query_cells")).withColumn("row_cell", numbers("row_cells")).select("leaf", "row_cell", "query_cell", "id", "v")
