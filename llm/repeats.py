@@ -118,9 +118,10 @@ def _finer_runs(length: int, single: bool):
 
 def _settle(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Runs whose whole string occurs twice, and those that need a closer look."""
-    shared = runs.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    # Counts are stored first: only then can Spark split a very frequent core over several tasks.
+    shared = runs.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core").checkpoint()
     runs = runs.join(shared, "core").checkpoint()
-    kinds = runs.groupBy("core", "full").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "last", "anchor")).alias("one"))
+    kinds = runs.groupBy("core", "full").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "last", "anchor")).alias("one")).checkpoint()
     twice = runs.join(kinds.where("n > 1").select("core", "full"), ["core", "full"]).select("key", "first", "last")
     mixed = kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("core")
     return twice, kinds.join(mixed, "core").select("one.*")
