@@ -159,9 +159,10 @@ def prefix_tree(conversations: DataFrame, ids: DataFrame | None = None) -> DataF
     for part in done[1:]:
         tree = tree.unionByName(part)
 
-    # Parents in another shard are few but may have very many children, so only their ids travel.
+    # Parents in another shard are busy nodes or end a band. They may have very many children but
+    # are fewer than rows / sqrt(C) + rows / BAND, so they are broadcast.
     apart = tree.where("parent_conv_id is null and depth > 0").select(F.col("parent_high").alias("high"), F.col("parent_low").alias("low")).distinct()
     parents = nodes.join(apart, ["high", "low"]).select(F.col("high").alias("parent_high"), F.col("low").alias("parent_low"), F.col("conv_id").alias("other_parent"))
-    tree = tree.join(parents, ["parent_high", "parent_low"], "left").join(_end_digests(rows), ["high", "low"], "left")
+    tree = tree.join(F.broadcast(parents), ["parent_high", "parent_low"], "left").join(_end_digests(rows), ["high", "low"], "left")
     nobody = F.lit(hashlib.sha256().hexdigest())
     return tree.select("conv_id", "depth", F.coalesce("parent_conv_id", "other_parent").alias("parent_conv_id"), "n_convs", "n_children", "n_leaves", "saved_tokens", F.coalesce("ends_sha256", nobody).alias("ends_sha256"))
