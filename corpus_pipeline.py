@@ -15,6 +15,7 @@ from linkrank.sources.paths import new_job_folder
 from linkrank.sources.tables import read_table
 from llm.decontaminate import remove_contaminated
 from llm.mixing import mix_sources
+from llm.names import free_name
 from llm.queries import END_ID, mixing_levels, token_estimate, tokenizer_file
 from llm.shingle_join import similar_texts
 from llm.token_store import read_token_store, write_token_store
@@ -24,16 +25,20 @@ from llm.toxicity import fit_toxicity, held_out, score_toxicity
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that are more likely clean than toxic."""
     labels = read_table(spark, root, "labels").where(~held_out(F.col("doc_id")))
-    return score_toxicity(docs, fit_toxicity(docs, labels)).where("toxicity < 0.5").select(*docs.columns)
+    score, evidence = free_name(docs, "toxicity"), free_name(docs, "nearest_examples")
+    scored = score_toxicity(docs, fit_toxicity(docs, labels), score=score, evidence=evidence)
+    return scored.where(F.col(score) < 0.5).select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of similar ones: that with the smallest id.
 
-    Rows that repeat an id count as one document.
+    Rows that repeat an id count as one document, and the one with the smallest text hash stays.
     """
     first = similar_texts(docs).where("component_id = doc_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id").dropDuplicates(["doc_id"])
+    order = free_name(docs, "order")
+    least = F.min_by(F.struct(*docs.columns), F.xxhash64("text", *(c for c in docs.columns if c != "text")))
+    kept = docs.join(first, "doc_id").groupBy(F.col("doc_id").alias(order)).agg(least.alias("kept")).select("kept.*")
     return kept.select(*docs.columns).unionByName(docs.where("doc_id is null"))
 
 
@@ -44,7 +49,7 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents drawn to target weights; one may be drawn in two epochs."""
-    return mix_sources(docs, mixing_levels(), token_estimate()).select(*docs.columns)
+    return mix_sources(docs, mixing_levels(), token_estimate(), epoch=free_name(docs, "epoch")).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
