@@ -1,4 +1,4 @@
-"""Remove long byte strings that occur more than once, by prefix doubling.
+"""Remove long byte strings that occur more than once, by hashes of growing lengths.
 
 A suffix array orders positions by the strings that start there. To find
 repeats of ``length`` bytes it need not be complete: positions get names for
