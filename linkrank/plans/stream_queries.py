@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import changes as change_ops
-from linkrank.sources.paths import new_job_folder
+from linkrank.sources.paths import is_folder, new_job_folder
 from linkrank.sources.tables import read_table
 from linkrank.streaming import changes as streams
 
@@ -20,7 +20,11 @@ DAMPING = 0.85
 
 
 def _feed(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """The feed as a stream, whether its table is a folder of files or one file."""
     schema = read_table(spark, root, "link_changes").schema
+    table = f"{root.rstrip('/')}/link_changes.parquet"
+    if is_folder(spark, table):
+        return streams.read_change_stream(spark, table, schema, files_per_batch)
     return streams.read_change_stream(
         spark, root, schema, files_per_batch, file_glob="link_changes.parquet"
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import changes as batch_changes
 from linkrank.operators.quality import valid_changes
+from linkrank.plans import stream_queries
 from linkrank.streaming import changes as streams
 
 T0 = datetime.datetime(2026, 3, 1, 10, 0, 0)
@@ -108,3 +109,20 @@ def test_upsert_stream_restarts_after_a_stop_before_the_commit(spark, scratch, m
     all_rows = spark.createDataFrame([r for part in FEED for r in part], SCHEMA)
     want = {tuple(r) for r in batch_changes.latest_changes(valid_changes(all_rows)).collect()}
     assert {tuple(r) for r in streams.read_keyed_table(spark, table, ["src_id", "dst_id"]).collect()} == want
+
+
+@pytest.fixture
+def snapshot(spark, scratch):
+    """A made-up snapshot whose change feed is a folder of several files."""
+    rows = [r for part in FEED for r in part]
+    spark.createDataFrame(rows, SCHEMA).repartition(3).write.parquet(os.path.join(scratch, "link_changes.parquet"))
+    links = spark.createDataFrame([(1, 4), (2, 1), (4, 5)], "src_id long, dst_id long")
+    links.write.parquet(os.path.join(scratch, "web_links.parquet"))
+    pages = spark.createDataFrame([(v,) for v in range(1, 8)], "node_id long")
+    pages.write.parquet(os.path.join(scratch, "web_nodes.parquet"))
+    return scratch
+
+
+def test_hourly_query_reads_a_feed_of_several_files(spark, snapshot):
+    hours = {tuple(r) for r in stream_queries.stream_hourly_link_changes(spark, snapshot).collect()}
+    assert hours == {(T0, 2, 0), (T0 + H, 1, 1), (T0 + 2 * H, 0, 1)}
