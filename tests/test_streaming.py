@@ -126,3 +126,7 @@ def snapshot(spark, scratch):
 def test_hourly_query_reads_a_feed_of_several_files(spark, snapshot):
     hours = {tuple(r) for r in stream_queries.stream_hourly_link_changes(spark, snapshot).collect()}
     assert hours == {(T0, 2, 0), (T0 + H, 1, 1), (T0 + 2 * H, 0, 1)}
+
+
+def test_indegree_query_reads_a_feed_of_several_files(spark, snapshot):
+    assert {tuple(r) for r in stream_queries.stream_indegree_counts(spark, snapshot).collect()} == {(2, 1), (3, 2)}
