@@ -130,3 +130,10 @@ def test_hourly_query_reads_a_feed_of_several_files(spark, snapshot):
 
 def test_indegree_query_reads_a_feed_of_several_files(spark, snapshot):
     assert {tuple(r) for r in stream_queries.stream_indegree_counts(spark, snapshot).collect()} == {(2, 1), (3, 2)}
+
+
+def test_upsert_query_reads_a_feed_of_several_files(spark, snapshot):
+    rows = spark.createDataFrame([r for part in FEED for r in part], SCHEMA)
+    want = batch_changes.latest_changes(valid_changes(rows))
+    got = stream_queries.stream_link_upsert(spark, snapshot)
+    assert {tuple(r) for r in got.collect()} == {tuple(r) for r in want.collect()}
