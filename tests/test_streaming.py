@@ -137,3 +137,10 @@ def test_upsert_query_reads_a_feed_of_several_files(spark, snapshot):
     want = batch_changes.latest_changes(valid_changes(rows))
     got = stream_queries.stream_link_upsert(spark, snapshot)
     assert {tuple(r) for r in got.collect()} == {tuple(r) for r in want.collect()}
+
+
+def test_rank_refresh_query_reads_a_feed_of_several_files(spark, snapshot):
+    ranks = {r.node_id: r.rank for r in stream_queries.stream_rank_refresh(spark, snapshot).collect()}
+    assert sorted(ranks) == list(range(1, 8))
+    assert abs(sum(ranks.values()) - 1) < 1e-9
+    assert ranks[3] > ranks[6]  # only the feed links to page 3
