@@ -13,6 +13,7 @@ from linkrank.operators.ranking import (
     pagerank_snapshots,
     rank_rounds,
     rank_to_fixed_point,
+    table_store,
 )
 from linkrank.plans.jobs import chain_ranks
 
@@ -240,3 +241,27 @@ def test_fixed_point_that_is_not_reached_is_an_error(spark):
     graph = build_rank_graph(spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 2)], "src long, dst long"))
     with pytest.raises(RuntimeError, match="after 3 rounds"):
         rank_to_fixed_point(graph, max_rounds=3)
+
+
+def _stored_rounds():
+    """A store for rank rounds, and the list of rounds it has stored."""
+    rounds = []
+
+    def store(round_no, frame):
+        rounds.append(round_no)
+        return table_store(round_no, frame)
+
+    return store, rounds
+
+
+def test_fixed_point_stores_few_rounds_and_deals_out_a_hub(spark):
+    edges = [(1, v) for v in range(2, 30)] + [(v, 1) for v in range(2, 20)] + [(2, 3), (3, 2), (3, 3), (3, 3)]
+    graph = build_rank_graph(spark.createDataFrame(edges, "src long, dst long"), bucket_edges=5)
+    assert graph.nodes.where("fanout > 1").count() == 1
+    store, stored = _stored_rounds()
+    ranks, rounds = rank_to_fixed_point(graph, tolerance=1e-6, store=store)
+    want = brute_force(edges, [], 300)
+    got = {r.id: r.rank for r in ranks.collect()}
+    assert set(got) == set(want)
+    assert all(math.isclose(got[v], want[v], rel_tol=1e-6) for v in want)
+    assert len(stored) < rounds / 2
