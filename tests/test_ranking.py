@@ -265,3 +265,12 @@ def test_fixed_point_stores_few_rounds_and_deals_out_a_hub(spark):
     assert set(got) == set(want)
     assert all(math.isclose(got[v], want[v], rel_tol=1e-6) for v in want)
     assert len(stored) < rounds / 2
+
+
+def test_keyed_fixed_points_store_few_rounds(spark):
+    edges = [(1, 2), (2, 3), (3, 1), (3, 4), (5, 1)]
+    graph = build_rank_graph(spark.createDataFrame(edges, "src long, dst long"))
+    seeds = spark.createDataFrame([("a", 1, 1.0), ("b", 5, 1.0)], "topic string, id long, p double")
+    store, stored = _stored_rounds()
+    ranks, rounds = rank_to_fixed_point(graph, teleport=seeds, keys=["topic"], store=store)
+    assert ranks.count() == 10 and len(stored) < rounds / 2
