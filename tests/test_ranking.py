@@ -274,3 +274,13 @@ def test_keyed_fixed_points_store_few_rounds(spark):
     store, stored = _stored_rounds()
     ranks, rounds = rank_to_fixed_point(graph, teleport=seeds, keys=["topic"], store=store)
     assert ranks.count() == 10 and len(stored) < rounds / 2
+
+
+def test_seeded_fixed_point_stores_few_rounds(spark):
+    edges = [(1, 2), (2, 3), (3, 1), (3, 4), (5, 1)]
+    graph = build_rank_graph(spark.createDataFrame(edges, "src long, dst long"))
+    store, stored = _stored_rounds()
+    ranks, rounds = rank_to_fixed_point(graph, teleport=spark.createDataFrame([(2, 1.0)], "id long, p double"), store=store)
+    got = {r.id: r.rank for r in ranks.collect()}
+    assert got[5] == 0.0 and got[2] > got[1] > 0.0
+    assert len(stored) < rounds / 2
