@@ -284,3 +284,15 @@ def test_seeded_fixed_point_stores_few_rounds(spark):
     got = {r.id: r.rank for r in ranks.collect()}
     assert got[5] == 0.0 and got[2] > got[1] > 0.0
     assert len(stored) < rounds / 2
+
+
+def test_fixed_point_from_earlier_ranks_stores_few_rounds(spark):
+    edges = [(1, 2), (2, 3), (3, 1), (3, 4), (5, 1)]
+    graph = build_rank_graph(spark.createDataFrame(edges, "src long, dst long"))
+    store, stored = _stored_rounds()
+    earlier = spark.createDataFrame([(1, 0.5), (2, 0.5), (9, 0.1)], "id long, rank double")  # 9 has left the graph
+    ranks, rounds = rank_to_fixed_point(graph, start=earlier, store=store)
+    want = brute_force(edges, [], 300)
+    got = {r.id: r.rank for r in ranks.collect()}
+    assert set(got) == set(want) and all(math.isclose(got[v], want[v], rel_tol=1e-6) for v in want)
+    assert len(stored) < rounds / 2
