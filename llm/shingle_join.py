@@ -39,6 +39,8 @@ LEAST_BUCKETS = 64
 LEADER_ROUNDS = 1
 # Words of 64 bits that hold the parity of a set's runs by hash.
 PARITY_WORDS = 8
+# Texts whose whole sets are in memory together.
+SHORT_BATCH = 500
 # Runs before an indexed one that tell whether a pair has met already.
 RECENT_RUNS = 8
 
@@ -75,15 +77,16 @@ def _sets_and_lists(run_words: int, percent: int, buckets: int):
                 sizes.append(len(runs))
                 if len(runs) and ids[-1] not in seen:
                     seen[ids[-1]] = len(runs)
-                    head = runs[: len(runs) - _needed(len(runs), percent) + int(_surplus(len(runs)))]
-                    heads.append(head)
-                    owners.append(len(head))
+                    # A copy, since a slice would keep the whole set in memory.
+                    heads.append(runs[: len(runs) - _needed(len(runs), percent) + int(_surplus(len(runs)))].copy())
+                    owners.append(len(heads[-1]))
             id_type = batch.column("id").type
             yield _rows(len(ids), id_type, id=batch.column("id"), key=batch.column("key"), set_id=pa.array(ids, pa.int64()), n=pa.array(sizes, pa.int64()))
             if not heads:
                 continue
             sets = np.fromiter(seen, dtype=np.int64, count=len(seen))
-            runs, owner = np.concatenate(heads), np.repeat(np.arange(len(sets)), owners)
+            runs, owner = np.concatenate(heads), np.repeat(np.arange(len(sets), dtype=np.int32), owners)
+            del heads
             order = np.argsort(runs, kind="stable")
             runs, owner = runs[order], owner[order]
             starts = np.flatnonzero(np.r_[True, runs[1:] != runs[:-1]])
@@ -92,9 +95,11 @@ def _sets_and_lists(run_words: int, percent: int, buckets: int):
             yield _rows(int((local > 0).sum()), id_type, set_id=pa.array(sets[local > 0]), n=pa.array(np.fromiter(seen.values(), np.int64)[local > 0]), found=pa.array(local[local > 0]))
             # One entry per run travels; owner 0 is a witness of several sets.
             runs, holder = runs[starts], np.where(lengths > 1, 0, sets[owner[starts]])
-            bucket = (mix(runs) % np.uint64(buckets)).astype(np.int64)
+            del owner, starts, lengths
+            bucket = (mix(runs) % np.uint64(buckets)).astype(np.int32)
             order = np.lexsort((holder, bucket))
             runs, holder, bucket = runs[order].astype(np.uint32), holder[order], bucket[order]
+            del order
             edges = np.searchsorted(bucket, np.arange(buckets + 1))
             filled = np.flatnonzero(np.diff(edges))
             packs = []
@@ -137,9 +142,16 @@ def _shared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(sets), pa.array(found)], names=["set_id", "found"])
 
 
+def _short_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches whose rows grow a lot in a scan, so that little of them is in memory at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), SHORT_BATCH):
+            yield batch.slice(start, SHORT_BATCH)
+
+
 def _tokens(run_words: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _short_batches(batches):
             sets = [runs.view(np.int64) for runs in word_sets(batch.column("text"), run_words)]
             offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             values = pa.array(np.concatenate(sets) if sets else np.zeros(0, np.int64))

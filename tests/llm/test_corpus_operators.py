@@ -18,7 +18,7 @@ from llm.quality import score_quality
 from llm.rans import FrequencyTable, decode_block, encode_block
 from llm.repeats import remove_repeats
 from llm.sharding import shard_texts
-from llm.shingle_join import similar_texts
+from llm.shingle_join import _tokens, similar_texts, word_sets
 from llm.token_store import read_token_store, write_token_store
 from llm.toxicity import fit_toxicity, score_toxicity
 from llm.vector_search import nearest_vectors
@@ -72,6 +72,16 @@ def test_similar_texts(docs, rows, empty):
     assert similar_texts(empty).count() == 0
 
 
+def test_word_sets_leave_in_short_batches():
+    """A set is larger than its text, so the sets of a whole batch are never in memory together."""
+    texts = pa.array([" ".join(WORDS[(i * k) % len(WORDS)] for k in range(i % 40)) for i in range(2100)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(2100)), texts], names=["set_id", "text"])
+    parts = list(_tokens(5)(iter([batch])))
+    assert max(map(len, parts)) <= 1000
+    assert [i for part in parts for i in part["set_id"].to_pylist()] == list(range(2100))
+    assert [r for part in parts for r in part["runs"].to_pylist()] == [s.view(np.int64).tolist() for s in word_sets(texts)]
+
+
 def test_remove_repeats(docs, rows, empty):
     seen = {}
     for _, text, *_ in rows:
