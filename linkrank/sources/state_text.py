@@ -21,31 +21,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.columns import double_text
+from linkrank.sources.paths import checkpoint_root
 
 SINK_TOKEN = "dummy"
 NULL_TOKEN = "null"
 
 # id TAB next , rank -- with next digits or a token, rank a finite decimal.
 _STATE_LINE = (
-    r"\A([0-9]+)\t([0-9]+|dummy|null),"
-    r"([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\z"
+    r"\A[0-9]+\t(?:[0-9]+|dummy|null),"
+    r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 )
 _MAX_DOUBLE = 1.7976931348623157e308
 
 
 def parse_state_lines(lines: DataFrame) -> DataFrame:
     """Add ``well_formed, id, next, rank`` to rows holding a ``line`` column."""
-    body = F.regexp_replace(F.col("line"), r"\r\z", "")
-    matched = body.rlike(_STATE_LINE)
-    id_text = F.regexp_extract(body, _STATE_LINE, 1)
-    next_text = F.regexp_extract(body, _STATE_LINE, 2)
-    rank_text = F.regexp_extract(body, _STATE_LINE, 3)
+    line = F.col("line")
+    body = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    # One match tests the format, and a matching line is cut at its only tab and comma.
+    # Spark may evaluate each column several times, which is cheap without further patterns.
+    after_tab = F.substring_index(body, "\t", -1)
     parsed = lines.select(
         "*",
-        matched.alias("_matched"),
-        F.when(matched, id_text.try_cast("bigint")).alias("id"),
-        F.when(matched, next_text).alias("_next_text"),
-        F.when(matched, rank_text.try_cast("double")).alias("rank"),
+        body.rlike(_STATE_LINE).alias("_matched"),
+        F.substring_index(body, "\t", 1).try_cast("bigint").alias("id"),
+        F.substring_index(after_tab, ",", 1).alias("_next_text"),
+        F.substring_index(after_tab, ",", -1).try_cast("double").alias("rank"),
     )
     next_id = F.when(
         F.col("_next_text").isin(SINK_TOKEN, NULL_TOKEN), F.lit(None).cast("bigint")
@@ -58,12 +59,9 @@ def parse_state_lines(lines: DataFrame) -> DataFrame:
         & (F.col("_next_text").isin(SINK_TOKEN, NULL_TOKEN) | next_id.isNotNull())
         & ((F.col("_next_text") == SINK_TOKEN) == (F.col("id") == 0))
     )
-    return parsed.select(
-        *lines.columns,
-        F.coalesce(good, F.lit(False)).alias("well_formed"),
-        F.when(good, F.col("id")).alias("id"),
-        F.when(good, next_id).alias("next"),
-        F.when(good, F.col("rank")).alias("rank"),
+    row = F.when(good, F.struct("id", next_id.alias("next"), "rank")).alias("_row")
+    return parsed.select(*lines.columns, row).select(
+        *lines.columns, F.col("_row").isNotNull().alias("well_formed"), "_row.id", "_row.next", "_row.rank"
     )
 
 
@@ -78,7 +76,10 @@ def validate_state_text(lines: DataFrame) -> DataFrame:
     ``malformed`` for a line that is not well formed; ``repeated_id`` for
     every well-formed line whose id occurs on more than one well-formed line.
     """
-    parsed = parse_state_lines(lines)
+    return _refused(parse_state_lines(lines))
+
+
+def _refused(parsed: DataFrame) -> DataFrame:
     malformed = parsed.where(~F.col("well_formed")).select(
         "line_id", "shard", "line", F.lit("malformed").alias("reason")
     )
@@ -105,18 +106,19 @@ def accepted_state(lines: DataFrame, on_rejected: str = "fail") -> tuple[DataFra
     """
     if on_rejected not in ("fail", "keep_apart"):
         raise ValueError(f"unknown on_rejected mode {on_rejected!r}")
-    rejected = validate_state_text(lines)
+    checkpoint_root(lines.sparkSession)
+    parsed = parse_state_lines(lines).checkpoint()  # every user of the state reads the parsed lines
+    rejected = _refused(parsed)
     if on_rejected == "fail":
         first = rejected.orderBy("line_id").select("line_id", "reason").limit(1).collect()
         if first:
             raise RejectedStateLine(
                 f"state line {first[0]['line_id']} is rejected ({first[0]['reason']})"
             )
-    parsed = parse_state_lines(lines).where("well_formed")
-    state = parsed.join(rejected.select("line_id"), "line_id", "left_anti").select(
+    state = parsed.where("well_formed").join(rejected.select("line_id"), "line_id", "left_anti").select(
         "id", "next", "rank"
     )
-    return state, rejected
+    return state.checkpoint(), rejected
 
 
 def state_line(state: DataFrame) -> F.Column:

@@ -86,3 +86,11 @@ def test_text_key_order(spark):
     state = spark.range(0, 13).select("id", F.lit(None).cast("long").alias("next"), F.lit(0.0).alias("rank"))
     ordered = [r.id for r in sort_by_text_key(state).orderBy("pos").collect()]
     assert ordered == [0, 1, 10, 11, 12, 2, 3, 4, 5, 6, 7, 8, 9]
+
+
+def test_an_accepted_state_is_parsed_once(spark):
+    state, rejected = text.accepted_state(lines_df(spark, ["1\t2,0.5", "2\t0,0.25", "0\tdummy,0.0", "3;4"]), "keep_apart")
+    for df in (state, rejected):
+        assert "RLIKE" not in df._jdf.queryExecution().optimizedPlan().toString().upper()
+    assert sorted(state.collect(), key=lambda r: r.id) == [(0, None, 0.0), (1, 2, 0.5), (2, 0, 0.25)]
+    assert [r.line_id for r in rejected.collect()] == [4]
