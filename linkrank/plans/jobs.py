@@ -27,7 +27,6 @@ from linkrank.sources.paths import is_complete, list_children
 from linkrank.sources.state_text import (
     accepted_state,
     parse_state_lines,
-    read_lines,
     read_rank_tsv,
     read_rank_tuples,
     write_rank_tsv,
@@ -254,7 +253,9 @@ def deferred_resume_job(
     done = folders.newest_complete(iterations)
 
     def read_state(path: str) -> DataFrame:
-        return parse_state_lines(read_lines(spark, path)).select("id", "next", "rank")
+        lines = spark.read.text(path).withColumnRenamed("value", "line")
+        # A round reads its state several times, and the text is parsed once.
+        return checkpoint_store(0, parse_state_lines(lines).select("id", "next", "rank"))
 
     def store(round_no: int, df: DataFrame) -> DataFrame:
         path = folders.new_attempt(round_no)
