@@ -296,3 +296,13 @@ def test_fixed_point_from_earlier_ranks_stores_few_rounds(spark):
     got = {r.id: r.rank for r in ranks.collect()}
     assert set(got) == set(want) and all(math.isclose(got[v], want[v], rel_tol=1e-6) for v in want)
     assert len(stored) < rounds / 2
+
+
+def test_fixed_point_takes_few_rounds(spark):
+    pick = random.Random(1)
+    edges = [(v, pick.randrange(100)) for v in range(100) if v % 10 for _ in range(6)]  # every tenth vertex dangles
+    graph = build_rank_graph(spark.createDataFrame(edges, "src long, dst long"))
+    ranks, rounds = rank_to_fixed_point(graph, tolerance=1e-7)
+    want = brute_force(edges, [], 300)
+    assert all(math.isclose(r.rank, want[r.id], rel_tol=1e-7) for r in ranks.collect())
+    assert rounds < 45  # 64 if every round only follows the links
