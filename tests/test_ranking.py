@@ -13,6 +13,7 @@ from linkrank.operators.ranking import (
     pagerank_snapshots,
     rank_rounds,
     rank_to_fixed_point,
+    ranks_after,
     table_store,
 )
 from linkrank.plans.jobs import chain_ranks
@@ -306,3 +307,16 @@ def test_fixed_point_takes_few_rounds(spark):
     want = brute_force(edges, [], 300)
     assert all(math.isclose(r.rank, want[r.id], rel_tol=1e-7) for r in ranks.collect())
     assert rounds < 45  # 64 if every round only follows the links
+
+
+def test_last_ranks_store_few_rounds_and_spread_dangling_rank(spark):
+    edges = [(1, v) for v in range(2, 30)] + [(v, 1) for v in range(2, 20)] + [(2, 3), (3, 3), (3, 3)]  # 20 to 29 dangle
+    vertices = spark.createDataFrame([(90,), (91,)], "id long")
+    graph = build_rank_graph(spark.createDataFrame(edges, "src long, dst long"), vertices, bucket_edges=5)
+    store, stored = _stored_rounds()
+    for rounds in (1, 10):
+        want = brute_force(edges, [90, 91], rounds)
+        got = {r.id: r.rank for r in ranks_after(graph, rounds, store=store).collect()}
+        assert set(got) == set(want) and all(math.isclose(got[v], want[v], rel_tol=1e-12) for v in want)
+    assert len(stored) < 14  # each run lays out its blocks, then stores one state per job
+    assert "links" not in vars(graph)  # no second copy of the links is written
