resolve_link_targets: shuffle the URL of a link once

Symptom: Resolving 0.10 GB of links and pages shuffled almost three times the input, as each link's URL moved in three shuffles.
Evidence: 290 MB written and 299 MB read by shuffles over 1,725,500 link records; 67 to 83 MB of it each for dropping copies, for joining the page a link is on, and for finding its target.
Fix: Only hrefs that start with a slash are joined with their page, of which just scheme and host are sent. Copies of a record are dropped last, when the URLs are gone. Canonical URLs of pages are computed twice instead of three times.
Effect: at 1 GB of input CPU 1013 -> 1034 s, shuffle 2.84 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.98 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 499 -> 608 MB; at 6 GB of input CPU 5167 -> 4730 s, shuffle 17.25 -> 8.75 GB, spill 0.12 -> 0.82 GB, read 3.82 -> 5.91 GB, longest task 50 -> 48 s, peak JVM execution memory of a task 1085 -> 1460 MB; with hot keys, at 1 GB of input CPU 1136 -> 948 s, shuffle 2.82 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.97 GB, longest task 49 -> 23 s, peak JVM execution memory of a task 499 -> 705 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.columns import MICROS_PER_DAY, hours_between, micros_between, utc_date
-from linkrank.functions.urls import ascii_lower, canonical_url, normalized_host_name, resolve_href, trim_blanks
+from linkrank.functions.urls import ascii_lower, canonical_url, is_rooted, normalized_host_name, resolve_href, trim_blanks, url_origin
 
 VALID_OPS = ("add", "remove")
 
@@ -110,37 +110,51 @@ def late_link_arrivals(web_links: DataFrame, hours: float = 24.0) -> DataFrame:
     )
 
 
+def _page_urls(web_nodes: DataFrame) -> DataFrame:
+    return web_nodes.select("node_id", canonical_url("url").alias("canonical_url"))
+
+
+def _first_pages(pages: DataFrame) -> DataFrame:
+    """``canonical_url, canonical_id``: the smallest ``node_id`` of each canonical URL."""
+    return pages.groupBy("canonical_url").agg(F.min("node_id").alias("canonical_id"))
+
+
 def canonical_pages(web_nodes: DataFrame) -> DataFrame:
     """``node_id, canonical_url, canonical_id``: the smallest ``node_id``
     among pages with the same canonical URL stands for all of them."""
-    pages = web_nodes.select("node_id", canonical_url("url").alias("canonical_url"))
-    first = pages.groupBy("canonical_url").agg(F.min("node_id").alias("canonical_id"))
-    return pages.join(first, "canonical_url").select("node_id", "canonical_url", "canonical_id")
+    pages = _page_urls(web_nodes)
+    return pages.join(_first_pages(pages), "canonical_url").select("node_id", "canonical_url", "canonical_id")
+
+
+def link_target_urls(web_links: DataFrame, web_nodes: DataFrame) -> DataFrame:
+    """``link_id, dst_id, target_url``: the canonical URL that each crawl record's href names.
+
+    Only hrefs that start at the root of their site are joined with the page they are on.
+    """
+    links = web_links.select("link_id", "src_id", "dst_id", "dst_url")
+    rooted = F.coalesce(is_rooted("dst_url"), F.lit(False))
+    sites = web_nodes.select(F.col("node_id").alias("src_id"), F.concat(url_origin("url"), F.lit("/")).alias("src_url"))
+    complete = links.where(~rooted).withColumn("src_url", F.lit(None).cast("string"))
+    hrefs = complete.unionByName(links.where(rooted).join(sites, "src_id", "left"))
+    return hrefs.select("link_id", "dst_id", canonical_url(resolve_href("dst_url", "src_url")).alias("target_url"))
 
 
 def resolve_link_targets(web_links: DataFrame, web_nodes: DataFrame) -> DataFrame:
     """``link_id, dst_id, resolved_id, agrees``: each link's href resolved to
-    a page, compared with the crawler's ``dst_id`` (both canonicalised)."""
-    canon = canonical_pages(web_nodes)
-    by_url = canon.select("canonical_url", "canonical_id").distinct()
-    links = once_per_link(web_links).select("link_id", "src_id", "dst_id", "dst_url")
-    src_pages = web_nodes.select(F.col("node_id").alias("src_id"), F.col("url").alias("src_url"))
-    resolved = links.join(src_pages, "src_id", "left").select(
-        "link_id", "dst_id", canonical_url(resolve_href("dst_url", "src_url")).alias("target_url")
-    )
-    resolved = resolved.join(
-        by_url.select(
-            F.col("canonical_url").alias("target_url"), F.col("canonical_id").alias("resolved_id")
-        ),
-        "target_url",
-        "left",
-    )
-    dst_canon = canon.select(F.col("node_id").alias("dst_id"), F.col("canonical_id").alias("dst_canon"))
+    a page, compared with the crawler's ``dst_id`` (both canonicalised).
+
+    Copies of a record are dropped last, when its URLs are no longer needed.
+    """
+    by_url = _first_pages(_page_urls(web_nodes)).select(
+        F.col("canonical_url").alias("target_url"), F.col("canonical_id").alias("resolved_id")
+    )
+    resolved = link_target_urls(web_links, web_nodes).join(by_url, "target_url", "left").select("link_id", "dst_id", "resolved_id")
+    dst_canon = canonical_pages(web_nodes).select(F.col("node_id").alias("dst_id"), F.col("canonical_id").alias("dst_canon"))
     out = resolved.join(dst_canon, "dst_id", "left")
     agrees = F.when(
         F.col("resolved_id").isNull() & F.col("dst_canon").isNull(), F.lit(None).cast("boolean")
     ).otherwise(F.coalesce(F.col("resolved_id") == F.col("dst_canon"), F.lit(False)))
-    return out.select("link_id", "dst_id", "resolved_id", agrees.alias("agrees"))
+    return once_per_link(out.select("link_id", "dst_id", "resolved_id", agrees.alias("agrees")))
 
 
 def normalize_hosts(hosts: DataFrame) -> DataFrame:

@@ -37,6 +37,48 @@ def test_href_resolution(spark):
     assert got == ["https://host.test/x/y", "https://other.test/z", None, None, None, None, None, None]
 
 
+LINK_COLUMNS = "link_id long, src_id long, dst_id long, dst_url string"
+
+
+def test_link_targets(spark):
+    # Made-up pages; 11 is a second address of 10, and the host of 13 ends in a blank.
+    pages = [(10, "https://a.test/x"), (11, "HTTP://A.test/x/#top"), (12, " https://b.test/x"), (13, "https://c.test /y"), (14, "no address")]
+    links = [
+        (1, 12, 11, "https://a.test/x"),
+        (2, 11, 10, " /x/ "),
+        (3, 12, 10, "/x"),
+        (4, 99, 12, "/x"),  # on an unknown page
+        (5, 13, 13, "/y"),
+        (6, 14, None, "/x"),
+        (7, 10, None, None),
+        (8, 10, 98, "mailto:someone@a.test"),
+        (9, 10, None, "https://a.test/x"),
+        (10, 10, 98, "https://a.test/x"),
+    ]
+    want = [(1, 11, 10, True), (2, 10, 10, True), (3, 10, 12, False), (4, 12, None, False), (5, 13, 13, True)]
+    want += [(6, None, None, None), (7, None, None, None), (8, 98, None, None), (9, None, 10, False), (10, 98, 10, False)]
+    pages = spark.createDataFrame(pages, "node_id long, url string")
+    got = quality.resolve_link_targets(spark.createDataFrame(links + links[:7], LINK_COLUMNS), pages)
+    assert sorted(map(tuple, got.collect())) == want
+    assert quality.resolve_link_targets(spark.createDataFrame([], LINK_COLUMNS), pages).count() == 0
+
+
+def _shuffled_bytes(node):
+    own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+    return own + sum(_shuffled_bytes(node.children().apply(i)) for i in range(node.children().size()))
+
+
+def test_whole_link_urls_are_shuffled_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    pages = session.createDataFrame([(1, "https://a.test/")], "node_id long, url string")
+    links = session.createDataFrame([(i, 1, 1, f"https://a.test/{i:02000}") for i in range(100)], LINK_COLUMNS)
+    resolved = quality.resolve_link_targets(links, pages)
+    assert len(resolved.collect()) == 100
+    assert _shuffled_bytes(resolved._jdf.queryExecution().executedPlan()) < 1.5 * 100 * 2000
+
+
 def test_seed_statuses(spark):
     seeds = spark.createDataFrame(
         [
