related_pages: make fewer pairs and spread them over more tasks

Symptom: Comparing the targets of each page spilled when tasks had little memory.
Evidence: 1.7 million links grow into 19 million pairs. The tasks that count them are as many as the links need, so 7 tasks wrote 248 MB of spill in a local session with 6 cores and 800 MB of heap.
Fix: Pages with the same widest linker are no longer paired for it. That linker is added to the others they share, which most such pairs don't have. The number of tasks now follows the number of pairs.
Effect: at 1 GB of input CPU 917 -> 580 s, shuffle 4.47 -> 3.34 GB, spill 2.46 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 45 -> 4 s, peak JVM execution memory of a task 1154 -> 487 MB; at 6 GB of input CPU 4306 -> 2430 s, shuffle 27.55 -> 21.04 GB, spill 15.71 -> 0.03 GB, read 1.23 -> 1.23 GB, longest task 71 -> 8 s, peak JVM execution memory of a task 3557 -> 1191 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +13,11 @@ from linkrank.operators.structure import simple_links
 
 # A page's targets are compared in groups of about so many, each pair of groups in a place of its own.
 GROUP_TARGETS = 200
+# A task compares about so many pairs.
+PAIRS_PER_TASK = 500_000
 
 
-def related_pages(edges: DataFrame, k: int = 10, least_shared: int = 2, group_targets: int = GROUP_TARGETS) -> DataFrame:
+def related_pages(edges: DataFrame, k: int = 10, least_shared: int = 2, group_targets: int = GROUP_TARGETS, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """The ``k`` pages most similar to each: ``id, pos, related_id, shared, similarity``.
 
     ``shared`` counts the pages that link to both, other than themselves, and
@@ -23,17 +27,45 @@ def related_pages(edges: DataFrame, k: int = 10, least_shared: int = 2, group_ta
     links has its targets split into groups, and the pairs of groups go to
     different tasks. Pairs are counted before they are shuffled.
     """
-    links = simple_links(edges)
-    linkers = links.groupBy(F.col("dst")).agg(F.count("*").alias("linkers")).where(F.col("linkers") >= least_shared)
-    links = checkpoint_store(0, links.join(linkers, "dst"))
-    groups = links.groupBy("src").agg(F.ceil(F.count("*") / group_targets).cast("int").alias("groups"))
-    links = links.join(groups, "src").withColumn("own", F.pmod(F.xxhash64("dst"), F.col("groups")).cast("int"))
-    every = F.explode(F.sequence(F.lit(0), F.col("groups") - 1))
-    first = links.select("src", F.col("own").alias("g"), every.alias("h"), F.col("dst").alias("a"), F.col("linkers").alias("of_a"))
-    second = links.select("src", every.alias("g"), F.col("own").alias("h"), F.col("dst").alias("b"), F.col("linkers").alias("of_b"))
-    pairs = first.join(second, ["src", "g", "h"]).where("a < b").groupBy("a", "b", "of_a", "of_b").agg(F.count("*").alias("shared"))
-    pairs = pairs.where(F.col("shared") >= least_shared).withColumn("similarity", F.col("shared") / (F.col("of_a") + F.col("of_b") - F.col("shared")))
+    links = _with_widest_linker(simple_links(edges), least_shared)
+    links = checkpoint_store(0, links.withColumn("groups", F.ceil(F.col("targets") / group_targets).cast("int")))
+    pairs = _pairs(links, pairs_per_task).where(F.col("shared") >= least_shared)
+    pairs = pairs.withColumn("similarity", F.col("shared") / (F.col("linkers") - F.col("shared")))
     way = lambda a, b: F.struct(F.col(a).alias("id"), F.col(b).alias("related_id"), "shared", "similarity")
     both = pairs.select(F.explode(F.array(way("a", "b"), way("b", "a"))).alias("p")).select("p.*")
     best = top_k_per_group(both, ["id"], k, [F.desc("similarity"), F.desc("shared"), F.col("related_id")])
     return best.select("id", F.col("pos").cast("int").alias("pos"), "related_id", "shared", "similarity")
+
+
+def _with_widest_linker(links: DataFrame, least_shared: int) -> DataFrame:
+    """Links to pages with at least ``least_shared`` linkers: ``dst, src, targets, linkers, widest``.
+
+    ``targets`` counts the links of ``src``. ``widest`` is the linker of ``dst`` that has the
+    most targets, or null where a single shared linker makes pages related.
+    """
+    linked = links.groupBy("dst").agg(F.count("*").alias("n")).where(F.col("n") >= least_shared).select("dst")
+    links = links.join(linked, "dst")
+    links = links.join(links.groupBy("src").agg(F.count("*").alias("targets")), "src")
+    widest = F.max_by("src", "targets") if least_shared > 1 else F.lit(None).cast("long")
+    return links.join(links.groupBy("dst").agg(F.count("*").alias("linkers"), widest.alias("widest")), "dst")
+
+
+def _pairs(links: DataFrame, pairs_per_task: int) -> DataFrame:
+    """Pairs of pages and their ``shared`` linkers; ``linkers`` is the sum of both pages' linkers.
+
+    Two pages with the same widest linker are not paired for it. It is added to the
+    other linkers they share, and without any other they share too few. Most pairs
+    of a page with very many links are never made this way. The few links grow into
+    many pairs, so the number of tasks follows the pairs.
+    """
+    links = links.withColumn("is_widest", F.col("src").eqNullSafe(F.col("widest")))
+    others = links.where("not is_widest")
+    tasks = math.ceil((others.agg(F.sum("targets")).first()[0] or 1) / pairs_per_task)
+    own, every = F.pmod(F.xxhash64("dst"), F.col("groups")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("groups") - 1))
+    first = others.select("src", own.alias("g"), every.alias("h"), F.col("dst").alias("a"), F.col("linkers").alias("of_a"), F.col("widest").alias("widest_a"))
+    second = links.select("src", every.alias("g"), own.alias("h"), F.col("dst").alias("b"), F.col("linkers").alias("of_b"), F.col("widest").alias("widest_b"), "is_widest")
+    place = ["src", "g", "h"]
+    pairs = first.repartition(tasks, *place).join(second.repartition(tasks, *place), place).where("is_widest or a < b")
+    same = F.coalesce(F.col("widest_a") == F.col("widest_b"), F.lit(False)).cast("int")
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), (F.col("of_a") + F.col("of_b")).alias("linkers"), same.alias("same"))
+    return pairs.groupBy("a", "b", "linkers", "same").agg(F.count("*").alias("n")).select("a", "b", "linkers", (F.col("n") + F.col("same")).alias("shared"))

@@ -90,19 +90,39 @@ def test_rings_around_a_hub(spark):
     assert structure.link_rings(edges.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("group_targets", [7, 200])
-def test_related_pages_of_a_hub(spark, group_targets):
-    links = _hub_links() + [(500 + i % 3, 2 + i % 40) for i in range(90)]
+def _related(links, least_shared=2):
     linkers = defaultdict(set)
     for a, b in links:
         linkers[b] |= {a} - {b}
-    want = set()
+    found = set()
     for a in linkers:
-        pairs = [(-len(linkers[a] & linkers[b]) / len(linkers[a] | linkers[b]), -len(linkers[a] & linkers[b]), b) for b in linkers if a != b]
-        best = sorted(p for p in pairs if p[1] <= -2)[:10]
-        want |= {(a, pos, b, -shared, -similarity) for pos, (similarity, shared, b) in enumerate(best, 1)}
+        pairs = [(-len(linkers[a] & linkers[b]) / len(linkers[a] | linkers[b]), -len(linkers[a] & linkers[b]), b) for b in linkers if a != b and linkers[a] & linkers[b]]
+        best = sorted(p for p in pairs if -p[1] >= least_shared)[:10]
+        found |= {(a, pos, b, -shared, -similarity) for pos, (similarity, shared, b) in enumerate(best, 1)}
+    return found
+
+
+@pytest.mark.parametrize("group_targets", [7, 200])
+def test_related_pages_of_a_hub(spark, group_targets):
+    links = _hub_links() + [(500 + i % 3, 2 + i % 40) for i in range(90)]
     edges = spark.createDataFrame(links, "src long, dst long")
-    assert {tuple(r) for r in related.related_pages(edges, group_targets=group_targets).collect()} == want
+    assert {tuple(r) for r in related.related_pages(edges, group_targets=group_targets).collect()} == _related(links)
+
+
+@pytest.mark.parametrize("least_shared", [1, 2, 3])
+def test_related_pages_share_enough_linkers(spark, least_shared):
+    rng = random.Random(2)
+    links = [(int(rng.paretovariate(0.5)) % 50, rng.randint(0, 60)) for _ in range(300)]
+    edges = spark.createDataFrame(links + links[:50] + [(None, 3), (4, None)], "src long, dst long")
+    assert {tuple(r) for r in related.related_pages(edges, least_shared=least_shared).collect()} == _related(links, least_shared)
+    assert related.related_pages(edges.limit(0), least_shared=least_shared).count() == 0
+
+
+def test_tasks_follow_the_pairs_of_related_pages(spark):
+    # Two pages link to the same 3,000 others: few links, but nine million pairs to compare.
+    edges = spark.range(6000).selectExpr("id % 2 as src", "10 + id div 2 as dst")
+    plan = related.related_pages(edges)._jdf.queryExecution().executedPlan().toString()
+    assert ", 18), REPARTITION_BY_NUM" in plan
 
 
 @SNAPSHOTS
