@@ -117,32 +117,30 @@ class ToxicityModel:
         ``scores`` is the frequent terms' part of every example's cosine.
         """
         lengths = self.cells[terms + 1] - self.cells[terms]
-        cells, gains = spread(self.cells[terms], lengths), np.repeat(weights, lengths)
+        cells, term = spread(self.cells[terms], lengths), np.repeat(np.arange(len(terms)), lengths)
         by_block = scores.reshape(-1, BLOCK_EXAMPLES)
-        bound = by_block.max(axis=1) + np.bincount(self.blocks[cells], gains * self.bounds[cells], len(by_block))
-        order = np.argsort(-bound, kind="stable")
-        order = order[bound[order] > 0]
-        rank = np.full(len(by_block), len(by_block))
-        rank[order] = np.arange(len(order))
-        ranks = rank[self.blocks[cells]]
-        found, cosines, done, step = np.zeros(0, np.int64), np.zeros(0), 0, 8
-        while done < len(order):
-            if len(cosines) >= NEAREST and bound[order[done]] < cosines[NEAREST - 1] - 1e-5:
-                break
-            blocks = order[done : done + step]
-            now = (ranks >= done) & (ranks < done + step)
-            begin = self.places[cells[now]]
-            size = self.places[cells[now] + 1] - begin
-            part = spread(begin, size)
-            slots = np.repeat(ranks[now] - done, size) * BLOCK_EXAMPLES + self.postings[part] % BLOCK_EXAMPLES
-            total = by_block[blocks].reshape(-1) + np.bincount(slots, np.repeat(gains[now], size) * self.values[part], len(blocks) * BLOCK_EXAMPLES)
-            examples = (blocks[:, None] * BLOCK_EXAMPLES + np.arange(BLOCK_EXAMPLES)).reshape(-1)
-            some = (total > 0) & (examples != leave_out)
-            found, cosines = np.concatenate([found, examples[some]]), np.concatenate([cosines, total[some]])
-            best = np.lexsort((found, -cosines.round(6)))[:NEAREST]
-            found, cosines = found[best], cosines[best]
-            done, step = done + step, step * 2
-        return found, cosines
+        blocks = self.blocks[cells]
+        bound = by_block.max(axis=1) + np.bincount(blocks, weights[term] * self.bounds[cells], len(by_block))
+        # Other terms only add to the scores, so the last of the nearest examples is at least as near as this; one more for the one left out.
+        least = np.partition(scores, -NEAREST - 1)[-NEAREST - 1] if len(scores) > NEAREST else 0
+        wanted = bound >= least - 1e-5
+
+        # The wanted cells of a term are read in runs of neighbours.
+        cells, term = cells[wanted[blocks]], term[wanted[blocks]]
+        breaks = np.flatnonzero((cells[1:] != cells[:-1] + 1) | (term[1:] != term[:-1])) + 1
+        first, last = np.append(0, breaks)[: len(cells)], np.append(breaks, len(cells))[: len(cells)] - 1
+        begin = self.places[cells[first]]
+        size = self.places[cells[last] + 1] - begin
+        part = spread(begin, size)
+        total = scores + np.bincount(self.postings[part], np.repeat(weights[term[first]], size) * self.values[part], len(scores))
+        found = np.flatnonzero((total > 0) & np.repeat(wanted, BLOCK_EXAMPLES))
+        found = found[found != leave_out]
+        cosines, near = total[found], total[found].round(6)
+        if len(found) > NEAREST:
+            some = near >= np.partition(near, -NEAREST)[-NEAREST]
+            found, cosines, near = found[some], cosines[some], near[some]
+        best = np.lexsort((found, -near))[:NEAREST]
+        return found[best], cosines[best]
 
     def vote(self, found: np.ndarray, cosines: np.ndarray) -> float:
         votes = cosines**2 * self.weights[found]

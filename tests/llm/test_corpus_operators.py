@@ -20,7 +20,7 @@ from llm.repeats import remove_repeats
 from llm.sharding import shard_texts
 from llm.shingle_join import _tokens, similar_texts, word_sets
 from llm.token_store import read_token_store, write_token_store
-from llm.toxicity import fit_toxicity, score_toxicity
+from llm.toxicity import BLOCK_EXAMPLES, NEAREST, ToxicityModel, fit_toxicity, score_toxicity
 from llm.vector_search import nearest_vectors
 
 WORDS = [a + b for a in "bcdfgklm" for b in ("an", "el", "iro", "ost", "um", "é")]
@@ -197,6 +197,43 @@ def test_toxicity_compares_whole_texts(spark):
         assert {str(r.doc_id - 80), str(r.doc_id - 160)} <= set(r.nearest_examples)
 
 
+def _example_index(weights):
+    """An index of example weights, given by term and example."""
+    terms, size = weights.shape
+    by_block = weights.reshape(terms, -1, BLOCK_EXAMPLES)
+    term, block = np.nonzero(by_block.any(axis=2))
+    return ToxicityModel(
+        np.arange(terms), np.ones(terms), np.zeros(size), np.ones(size), list(range(size)),
+        postings=np.nonzero(weights)[1], values=weights[np.nonzero(weights)], cells=np.searchsorted(term, np.arange(terms + 1)),
+        blocks=block, places=np.append(0, np.cumsum((by_block > 0).sum(axis=2)[term, block])), bounds=by_block.max(axis=2)[term, block],
+    )
+
+
+def test_nearest_examples_of_any_terms():
+    rng = np.random.default_rng(5)
+    weights = rng.random((30, 5 * BLOCK_EXAMPLES)).round(1) * (rng.random((30, 5 * BLOCK_EXAMPLES)) < 0.1)
+    model = _example_index(weights)
+    for n in [0, 1, 2, 5, 30] * 10:
+        terms, leave_out = np.sort(rng.choice(30, n, replace=False)), int(rng.integers(-1, 20))
+        scores, own = rng.random(weights.shape[1]).round(1) * rng.integers(0, 2), rng.random(n)
+        cosines = scores + own @ weights[terms]
+        cosines[leave_out] *= leave_out < 0
+        want = [i for i in np.lexsort((np.arange(len(cosines)), -cosines.round(6))) if cosines[i] > 0][:NEAREST]
+        found, near = model.nearest(scores, terms, own, leave_out)
+        assert found.tolist() == want
+        assert np.allclose(near, cosines[want])
+
+
+def test_examples_out_of_reach_are_not_read():
+    scores = np.zeros(3 * BLOCK_EXAMPLES)
+    scores[:BLOCK_EXAMPLES] = np.linspace(0.6, 0.5, BLOCK_EXAMPLES)
+    weights = np.zeros((1, len(scores)))
+    weights[0, [3, BLOCK_EXAMPLES, 2 * BLOCK_EXAMPLES]] = 0.2
+    model = _example_index(weights)
+    model.values[1:] = 1000  # would come first if it were read
+    assert model.nearest(scores, np.array([0]), np.ones(1))[0].tolist() == [3, 0, 1, 2, *range(4, NEAREST)]
+
+
 def test_quality_learns_from_all_unlabelled_rows(spark):
     # Made-up texts: only the metadata tells which of the words "zorgo" and "fnargle", absent from labelled texts, is good.
     table = spark.range(9000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("good"))
